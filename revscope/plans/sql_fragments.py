@@ -72,3 +72,43 @@ def first_category(col: str = "categories", blank_as_null: bool = False) -> str:
 
 def first_category_or_unknown(col: str = "categories") -> str:
     return f"coalesce({first_category(col, blank_as_null=True)}, 'unknown')"
+
+
+# One "'key': integer" entry of a salesRank literal; group 1 is the quoted key, group 2 the rank.
+_RANK_ENTRY = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"): *(-?[0-9]+)""".replace("'", "''")
+
+
+def sales_rank_keys(col: str = "salesRank") -> str:
+    return (
+        f"list_transform(regexp_extract_all({col}, '{_RANK_ENTRY}', 1), "
+        f"lambda k: {_unquote('k')})"
+    )
+
+
+def sales_rank_values(col: str = "salesRank") -> str:
+    return (
+        f"list_transform(regexp_extract_all({col}, '{_RANK_ENTRY}', 2), "
+        f"lambda v: CAST(v AS INTEGER))"
+    )
+
+
+# A quoted id inside a related literal (relation names are quoted too and are excluded).
+_QUOTED = r"""'([^'\\]*)'""".replace("'", "''")
+RELATION_NAMES = "('also_bought', 'also_viewed', 'bought_together', 'buy_after_viewing')"
+
+
+def related_ids(col: str = "related") -> str:
+    """All ids of every list of a related literal, in written order (ids need no unescaping)."""
+    return (
+        f"list_filter(regexp_extract_all({col}, '{_QUOTED}', 1), "
+        f"lambda x: x NOT IN {RELATION_NAMES})"
+    )
+
+
+def related_list(relation: str, col: str = "related") -> str:
+    """The id list of one relation, NULL when the literal is NULL or lacks that relation."""
+    body = f"regexp_extract({col}, '''{relation}'': \\[([^\\]]*)\\]', 1)"
+    has = f"regexp_matches({col}, '''{relation}'': \\[')"
+    return (
+        f"CASE WHEN {has} THEN regexp_extract_all({body}, '{_QUOTED}', 1) END"
+    )
