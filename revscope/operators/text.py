@@ -131,7 +131,9 @@ def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
     words = [r["word"] for r in local]
     order = np.argsort(np.array(words, dtype=object), kind="stable")
     words = [words[i] for i in order]
-    mat = np.array([local[i]["vector"] for i in order], dtype=np.float64).reshape(len(words), -1)
+    mat = np.array([local[i]["vector"] for i in order], dtype=np.float64).reshape(
+        len(words), VECTOR_SIZE if not local else len(local[0]["vector"])
+    )
     norms = np.linalg.norm(mat, axis=1)
     unit = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
     shared = spark.sparkContext.broadcast((words, unit))
