@@ -115,3 +115,37 @@ def _close(x, y, rel_tol):
         assert x.isoformat() == y.isoformat(), (x, y)
         return
     assert x == y, (x, y)
+
+
+# Hand-written catalog and reviews (made up for the tests): two reviewers, four products, one
+# review of a product missing from the catalog, blank and empty category lists, NaN-free prices.
+HAND_REVIEWS = [
+    ("u1", "a", None, "[2, 3]", "fine", 5.0, "s", 1378166400, "09 3, 2013"),
+    ("u1", "a", None, "[0, 1]", "meh", 3.0, "s", 1324771200, "12 25, 2011"),
+    ("u2", "b", "Bea", "[0, 0]", "bad", 1.0, "s", 1388534400, "01 1, 2014"),
+    ("u2", "zz", "Bea", "[4, 4]", "", None, "s", 1339200000, "06 9, 2012"),
+]
+
+HAND_PRODUCTS = [
+    ("a", "{'Books': 7}", None, "[['Books', 'Art']]", "Red Bolt", None, 10.0,
+     "{'also_viewed': ['b', 'b', 'c', 'd', 'zz']}", None),
+    ("b", "{}", None, "[['']]", None, None, 30.0, "{'also_viewed': []}", None),
+    ("c", None, None, "[[]]", "unknown", None, 0.0, "{'also_bought': ['a']}", None),
+    ("d", "{'Toys': 9, 'Art': 2}", None, '[["Children\'s"]]', "", None, None, None, None),
+]
+
+
+def make_source(spark, reviews=None, products=None, extra: dict | None = None) -> str:
+    """Write hand rows as Parquet tables in a fresh folder and return the folder."""
+    from revscope.sources.tables import FEATURES_SCHEMA, PRODUCTS_SCHEMA, REVIEWS_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="run-src-")
+    tables = {
+        "reviews": (HAND_REVIEWS if reviews is None else reviews, REVIEWS_SCHEMA),
+        "products": (HAND_PRODUCTS if products is None else products, PRODUCTS_SCHEMA),
+    }
+    for name, rows in (extra or {}).items():
+        tables[name] = (rows, FEATURES_SCHEMA)
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
