@@ -11,7 +11,9 @@ written last. ``from_json`` keeps repeated keys, so :func:`dict_entries` restore
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -32,8 +34,13 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def literal_as_json(text: ColumnOrName) -> Column:
-    """Rewrite Python ``\\xNN`` escapes as JSON ``\\u00NN`` escapes."""
-    return F.regexp_replace(_col(text), _HEX_ESCAPE, _HEX_AS_UNICODE)
+    """Rewrite Python ``\\xNN`` escapes as JSON ``\\u00NN`` escapes.
+
+    The regular expression only runs on text that contains ``\\x`` at all.
+    """
+    c = _col(text)
+    has_escape = F.instr(c, "\\x") > 0
+    return F.when(has_escape, F.regexp_replace(c, _HEX_ESCAPE, _HEX_AS_UNICODE)).otherwise(c)
 
 
 def _decode(text: ColumnOrName, type_ddl: str) -> Column:
@@ -62,7 +69,11 @@ def dict_entries(raw_map: ColumnOrName) -> Column:
 
 
 def _as_dict(raw_map: Column) -> Column:
-    return F.when(raw_map.isNotNull(), F.map_from_entries(dict_entries(raw_map)))
+    """Apply the repeated-key rule, skipping the work when the keys are already distinct."""
+    distinct_keys = F.size(F.array_distinct(F.map_keys(raw_map))) == F.size(raw_map)
+    return F.when(raw_map.isNull() | distinct_keys, raw_map).otherwise(
+        F.map_from_entries(dict_entries(raw_map))
+    )
 
 
 def decode_sales_rank(text: ColumnOrName) -> Column:
@@ -83,3 +94,33 @@ def decode_related(text: ColumnOrName) -> Column:
 def first_entry(decoded_map: ColumnOrName) -> Column:
     """First entry (key, value) of a decoded map in written order; NULL for a NULL or empty map."""
     return F.get(F.map_entries(_col(decoded_map)), 0)
+
+
+LITERAL_TYPES = {
+    "salesRank": SALES_RANK_TYPE,
+    "categories": CATEGORIES_TYPE,
+    "related": RELATED_TYPE,
+}
+
+
+def with_decoded(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add decoded literal columns: ``columns`` maps a raw text column to its output name.
+
+    The text is parsed once, in its own projection. The Python dict rule for repeated keys
+    then reads the parsed column: Spark does not share subexpressions inside the lambdas of
+    higher-order functions, so applying it to the parse expression directly would re-parse
+    the text for every map entry. Only ``salesRank``, ``categories`` and ``related`` are known.
+    """
+    parsed_names = {raw: f"__parsed_{raw}" for raw in columns}
+    parsed = df.select(
+        "*",
+        *[_decode(raw, LITERAL_TYPES[raw]).alias(parsed_names[raw]) for raw in columns],
+    )
+    finished = []
+    for raw, out in columns.items():
+        p = F.col(parsed_names[raw])
+        value = p if LITERAL_TYPES[raw] == CATEGORIES_TYPE else _as_dict(p)
+        finished.append(value.alias(out))
+    keep = [F.col(c) for c in df.columns if c not in set(columns.values())]
+    return parsed.select(*keep, *finished)
+

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import present
-from revscope.functions.literals import decode_related
+from revscope.functions.literals import with_decoded
 
 
 def related_lists(products: DataFrame, relation: str | None = None) -> DataFrame:
     """(asin, relation, ids): one row per entry of each product's decoded related map."""
-    lists = products.select(
-        "asin", F.explode(decode_related("related")).alias("relation", "ids")
+    lists = with_decoded(products, {"related": "related_map"}).select(
+        "asin", F.explode("related_map").alias("relation", "ids")
     )
     if relation is not None:
         lists = lists.where(F.col("relation") == relation)

@@ -12,12 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import first_category, present
-from revscope.functions.literals import (
-    decode_categories,
-    decode_related,
-    decode_sales_rank,
-    first_entry,
-)
+from revscope.functions.literals import LITERAL_TYPES, decode_categories, first_entry, with_decoded
 from revscope.operators.profile import approx_quantiles
 from revscope.plans import sql_fragments as q
 from revscope.sources.sinks import write_table
@@ -29,11 +24,7 @@ from revscope.sources.tables import (
 )
 from revscope.workspace import job_dir
 
-LITERAL_COLUMNS = {
-    "salesRank": decode_sales_rank,
-    "categories": decode_categories,
-    "related": decode_related,
-}
+LITERAL_COLUMNS = list(LITERAL_TYPES)
 
 
 def decoded_products(products: DataFrame) -> DataFrame:
@@ -41,21 +32,19 @@ def decoded_products(products: DataFrame) -> DataFrame:
 
     ``decode_errors`` counts the literal columns of the row that hold text but did not decode.
     """
+    decoded = with_decoded(products, {c: f"_decoded_{c}" for c in LITERAL_COLUMNS})
     errors = F.lit(0)
+    for c in LITERAL_COLUMNS:
+        errors = errors + (F.col(c).isNotNull() & F.col(f"_decoded_{c}").isNull()).cast("int")
     cols: list[Column] = []
     for name in PRODUCT_COLUMNS:
         if name in LITERAL_COLUMNS:
-            decoded = LITERAL_COLUMNS[name](F.col(name))
-            errors = errors + (F.col(name).isNotNull() & decoded.isNull()).cast("int")
-            cols.append(decoded.alias(f"_decoded_{name}"))
+            cols.append(F.col(f"_decoded_{name}").alias(name))
         elif name == "price":
-            cols.append(present("price").alias("_present_price"))
+            cols.append(present("price").alias("price"))
         else:
             cols.append(F.col(name))
-    typed = products.select(*cols, errors.alias("decode_errors"))
-    renames = {f"_decoded_{n}": n for n in LITERAL_COLUMNS}
-    renames["_present_price"] = "price"
-    return typed.withColumnsRenamed(renames).select(*PRODUCT_COLUMNS, "decode_errors")
+    return decoded.select(*cols, errors.alias("decode_errors"))
 
 
 def ingest_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,9 +52,9 @@ def ingest_products(spark: SparkSession, source_dir: str) -> DataFrame:
     out = job_dir(spark, "ingest_products", source_dir)
     raw = distinct_products(read_products(spark, source_dir))
     typed = write_table(decoded_products(raw), f"{out}/typed")
-    flagged = decoded_products(raw).select("asin", "decode_errors")
-    quarantine = raw.join(flagged.where(F.col("decode_errors") > 0), "asin", "left_semi")
-    write_table(quarantine, f"{out}/quarantine")
+    # Failed ids come from the written table (a pushed-down filter), so nothing is decoded twice.
+    failed = typed.where(F.col("decode_errors") > 0).select("asin")
+    write_table(raw.join(failed, "asin", "left_semi"), f"{out}/quarantine")
     return typed
 
 
@@ -87,12 +76,10 @@ def category_rank_report(spark: SparkSession, source_dir: str) -> DataFrame:
     Each row yields one row per sales-rank entry (one row of NULLs when there is none), all with
     the row's first category (blank as NULL).
     """
-    products = read_products(spark, source_dir)
+    products = with_decoded(read_products(spark, source_dir), {"salesRank": "rank_map"})
     rows = products.select(
         first_category(decode_categories("categories"), blank_as_null=True).alias("category"),
-        F.explode_outer(decode_sales_rank("salesRank")).alias(
-            "bestSalesCategory", "bestSalesRank"
-        ),
+        F.explode_outer("rank_map").alias("bestSalesCategory", "bestSalesRank"),
     )
     return rows.agg(
         F.count(F.lit(1)).alias("count_total"),
@@ -129,8 +116,10 @@ FROM e
 
 def first_sales_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per distinct asin, the first sales-rank entry in written order (not the least rank)."""
-    products = distinct_products(read_products(spark, source_dir))
-    entry = first_entry(decode_sales_rank("salesRank"))
+    products = with_decoded(
+        distinct_products(read_products(spark, source_dir)), {"salesRank": "rank_map"}
+    )
+    entry = first_entry("rank_map")
     return products.select(
         "asin",
         entry["key"].alias("bestSalesCategory"),
@@ -147,10 +136,10 @@ FROM (SELECT DISTINCT asin, {q.sales_rank_keys()} AS ks, {q.sales_rank_values()}
 
 def sales_rank_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per (distinct asin, sales-rank category) with its rank."""
-    products = distinct_products(read_products(spark, source_dir))
-    return products.select(
-        "asin", F.explode(decode_sales_rank("salesRank")).alias("category", "rank")
+    products = with_decoded(
+        distinct_products(read_products(spark, source_dir)), {"salesRank": "rank_map"}
     )
+    return products.select("asin", F.explode("rank_map").alias("category", "rank"))
 
 
 SALES_RANK_ENTRIES_SQL = f"""
@@ -194,11 +183,13 @@ GROUP BY category
 
 def literal_decode_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per literal column: rows, NULLs, empty containers, undecodable and decoded values."""
-    products = read_products(spark, source_dir)
+    products = with_decoded(
+        read_products(spark, source_dir), {c: f"_decoded_{c}" for c in LITERAL_COLUMNS}
+    )
     structs = []
-    for name, decode in LITERAL_COLUMNS.items():
+    for name in LITERAL_COLUMNS:
         raw = F.col(name)
-        decoded = decode(raw)
+        decoded = F.col(f"_decoded_{name}")
         undecodable = raw.isNotNull() & decoded.isNull()
         structs.append(
             F.struct(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import first_category, present, text_year, vote_counts
-from revscope.functions.literals import decode_categories, decode_sales_rank, first_entry
+from revscope.functions.literals import decode_categories, first_entry, with_decoded
 from revscope.operators.graph import neighbor_prices
 from revscope.operators.profile import corr_matrix, moments
 from revscope.operators.stats import combined_sums, correlation_from_sums, keyed_y_sums
@@ -253,8 +253,8 @@ def product_feature_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
         F.col("listed").alias("countAlsoViewed"),
         F.col("mean_price").alias("meanPriceAlsoViewed"),
     )
-    rank = first_entry(decode_sales_rank("salesRank"))
-    base = distinct.select(
+    rank = first_entry("rank_map")
+    base = with_decoded(distinct, {"salesRank": "rank_map"}).select(
         "asin",
         first_category(decode_categories("categories"), blank_as_null=True).alias("category"),
         rank["key"].alias("bestSalesCategory"),
