@@ -126,5 +126,6 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when the two edge sets are equal (two anti joins, each stopping at one row)."""
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    """True when the two (distinct) edge sets are equal: one job that stops at a first difference."""
+    differences = a.exceptAll(b).unionByName(b.exceptAll(a))
+    return differences.limit(1).count() == 0

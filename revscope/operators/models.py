@@ -65,14 +65,24 @@ def select_depth(
     valid: DataFrame,
     depths: Sequence[int] = (5, 7, 9, 12),
     seed: int = 102,
+    parallelism: int | None = None,
 ) -> tuple[dict[int, float], int, RandomForestRegressionModel]:
     """Fit one forest per depth on ``train``; the least validation RMSE wins (smaller depth on
-    ties). The winner is not refitted. Returns (rmse per depth, best depth, best model)."""
-    estimator = forest(seed=seed)
-    maps = [{estimator.maxDepth: d} for d in depths]
-    models: dict[int, RandomForestRegressionModel] = {}
-    for index, model in estimator.fitMultiple(train, maps):
-        models[depths[index]] = model
-    scores = {d: score_rmse(models[d], valid) for d in depths}
+    ties). The winner is not refitted. Returns (rmse per depth, best depth, best model).
+
+    The fits are independent Spark jobs, submitted from ``parallelism`` driver threads (all at
+    once by default) so the scheduler can overlap them; each fit is seeded, so the result does
+    not depend on the order in which they finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit_and_score(depth: int) -> tuple[int, float, RandomForestRegressionModel]:
+        model = forest(max_depth=depth, seed=seed).fit(train)
+        return depth, score_rmse(model, valid), model
+
+    with ThreadPoolExecutor(max_workers=parallelism or len(depths)) as pool:
+        results = list(pool.map(fit_and_score, depths))
+    scores = {d: r for d, r, _ in results}
+    models = {d: m for d, _, m in results}
     best = min(depths, key=lambda d: (scores[d], d))
     return scores, best, models[best]
