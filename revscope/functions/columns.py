@@ -81,3 +81,19 @@ def round_half_even(value: ColumnOrName, digits: int = 2) -> Column:
     """Round to ``digits`` decimals with ties to even on the scaled value (0.125 -> 0.12)."""
     scale = float(10**digits)
     return F.rint(_col(value) * F.lit(scale)) / F.lit(scale)
+
+
+def tokenize(text: ColumnOrName) -> Column:
+    """Lower-case and split at every single space; punctuation and empty tokens stay."""
+    return F.split(F.lower(_col(text)), " ", -1)
+
+
+def related_count(related_map: ColumnOrName, relation: str) -> Column:
+    """Length of one relation's list: 0 for an empty list, NULL for a missing key or map."""
+    ids = F.try_element_at(_col(related_map), F.lit(relation))
+    return F.when(ids.isNotNull(), F.size(ids)).cast("int")
+
+
+def all_related(related_map: ColumnOrName) -> Column:
+    """Every id of every relation's list, concatenated in map order."""
+    return F.flatten(F.array_compact(F.map_values(_col(related_map))))
