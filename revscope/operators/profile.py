@@ -109,21 +109,24 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All ordered pairs of ``columns``: ``(col_a, col_b, n, corr)`` from a single aggregation."""
-    pairs = []
-    for a in columns:
-        for b in columns:
+    """All ordered pairs of ``columns``: ``(col_a, col_b, n, corr)`` from a single aggregation.
+
+    Only unordered pairs are aggregated; (b, a) reuses the aggregates of (a, b), which keeps
+    the aggregation buffer -- and the generated code -- about half as wide.
+    """
+    rows = []
+    for i, a in enumerate(columns):
+        for b in columns[i:]:
             x = F.col(a).cast("double")
             y = F.col(b).cast("double")
-            pairs.append(
-                F.struct(
-                    F.lit(a).alias("col_a"),
-                    F.lit(b).alias("col_b"),
-                    F.regr_count(y, x).alias("n"),
-                    pearson(x, y).alias("corr"),
-                )
-            )
-    return df.agg(F.array(*pairs).alias("a")).select(F.inline("a"))
+            n = F.regr_count(y, x)
+            r = pearson(x, y)
+            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                 n.alias("n"), r.alias("corr")))
+            if a != b:
+                rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
+                                     n.alias("n"), r.alias("corr")))
+    return df.agg(F.array(*rows).alias("a")).select(F.inline("a"))
 
 
 def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:

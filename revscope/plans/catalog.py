@@ -383,15 +383,25 @@ def impute_product_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 IMPUTE_PRODUCT_FIELDS_SQL = _FILLED_SQL + "SELECT * FROM f"
 
 
-def approx_distinct_counts(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct reviewers, reviewed products, products and brands."""
+def approx_distinct(column: str, lg_config_k: int = 16) -> Column:
+    """Estimated number of distinct non-NULL values (0 for none).
+
+    A DataSketches HLL sketch with 2^lg_config_k buckets (relative error about
+    1.04 / 2^(lg_config_k / 2), 0.4% at 16). Its buffer is one object per task rather than
+    thousands of register fields, and sketches can be merged across partitions or stored.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)), F.lit(0))
+
+
+def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct reviewers, reviewed products, catalog products and brands."""
     reviews = read_reviews(spark, source_dir).agg(
-        F.approx_count_distinct("reviewerID", rsd).alias("reviewers"),
-        F.approx_count_distinct("asin", rsd).alias("reviewed_products"),
+        approx_distinct("reviewerID").alias("reviewers"),
+        approx_distinct("asin").alias("reviewed_products"),
     )
     products = read_products(spark, source_dir).agg(
-        F.approx_count_distinct("asin", rsd).alias("catalog_products"),
-        F.approx_count_distinct("brand", rsd).alias("brands"),
+        approx_distinct("asin").alias("catalog_products"),
+        approx_distinct("brand").alias("brands"),
     )
 
     def rows(df: DataFrame, names: list[str]) -> DataFrame:
@@ -399,7 +409,9 @@ def approx_distinct_counts(spark: SparkSession, source_dir: str, rsd: float = 0.
             F.inline(
                 F.array(
                     *[
-                        F.struct(F.lit(n).alias("measure"), F.col(n).alias("approx_distinct"))
+                        F.struct(
+                            F.lit(n).alias("measure"), F.col(n).cast("bigint").alias("approx_distinct")
+                        )
                         for n in names
                     ]
                 )

@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference SQL statements of the jobs."""
+"""DuckDB expressions shared by the SQL statements that state what the jobs compute."""
 
 # Vote pair "[a, b]" with optional spaces around each integer.
 VOTE_PATTERN = r"'^\[ *([0-9]+) *, *([0-9]+) *\]$'"

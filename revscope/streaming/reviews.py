@@ -238,12 +238,19 @@ def run_stream_dangling_reviews(
     The catalog is a static table joined to each micro-batch (stream-static anti join); the
     Parquet file sink commits each batch once through its own log.
     """
-    ids = catalog.select("asin").distinct()
-    alerts = review_stream(spark, source).select(*ALERT_COLUMNS).join(ids, "asin", "left_anti")
-    _run(
-        alerts.select(*ALERT_COLUMNS).writeStream.format("parquet").option("path", f"{out}/alerts"),
-        f"{out}/checkpoint",
-    )
+    # The distinct ids are cached for the life of the query instead of being re-read and
+    # re-deduplicated for every micro-batch.
+    ids = catalog.select("asin").where(F.col("asin").isNotNull()).distinct().persist()
+    try:
+        alerts = review_stream(spark, source).select(*ALERT_COLUMNS).join(ids, "asin", "left_anti")
+        _run(
+            alerts.select(*ALERT_COLUMNS)
+            .writeStream.format("parquet")
+            .option("path", f"{out}/alerts"),
+            f"{out}/checkpoint",
+        )
+    finally:
+        ids.unpersist()
     return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
 
 

@@ -2,8 +2,9 @@
 
 Jobs never pick a machine-local folder on their own: the base folder is the shared one the
 cluster names in ``spark.checkpoint.dir`` (or the one set with ``SparkContext.setCheckpointDir``).
-Only when neither is set -- a laptop or a test session -- does :func:`work_root` create a fresh
-temporary folder and register it as the checkpoint folder, so later calls reuse it.
+Only when neither is set on a local master -- a laptop or a test session -- does
+:func:`work_root` create a fresh temporary folder and register it as the checkpoint folder, so
+later calls reuse it. On a cluster an unset folder is an error, never a silent local path.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ def work_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a random sub-folder; keep outputs beside it.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder shared by all executors (for example on "
+            "HDFS or object storage); job outputs and checkpoints are written there"
+        )
     root = tempfile.mkdtemp(prefix="revscope-")
     spark.sparkContext.setCheckpointDir(root + "/checkpoints")
     spark.conf.set(_OWN_ROOT_KEY, root)

@@ -58,3 +58,11 @@ def test_approx_distinct_within_five_percent(spark, sf01):
     got = {r.measure: r.approx_distinct for r in catalog.approx_distinct_counts(spark, sf01).collect()}
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v, (k, got[k], v)
+
+
+def test_approx_distinct_of_empty_tables_is_zero(spark):
+    from conftest import make_source
+
+    src = make_source(spark, reviews=[], products=[])
+    got = {r.measure: r.approx_distinct for r in catalog.approx_distinct_counts(spark, src).collect()}
+    assert got == {"reviewers": 0, "reviewed_products": 0, "catalog_products": 0, "brands": 0}

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB at sf0.01 and on the
+"""Every job with a DuckDB statement (a constant ending in _SQL) returns the same rows as DuckDB at sf0.01 and on the
 odd tables (NULLs, repeated rows and repeated keys)."""
 
 import os
@@ -22,7 +22,7 @@ for module in MODULES:
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module_name,job", CASES)
-def test_job_matches_reference_sql(spark, folder, module_name, job):
+def test_job_matches_duckdb_statement(spark, folder, module_name, job):
     module = next(m for m in MODULES if m.__name__.endswith("." + module_name))
     source = os.path.join(data_root(), folder)
     df = getattr(module, job)(spark, source)

@@ -16,7 +16,7 @@ def _raw_products(folder):
 
 
 def _decode(text):
-    # Test-side reference decoder for the literal text; the library never evaluates data.
+    # Test-side decoder for the literal text; the library never evaluates data.
     if text is None:
         return None
     try:
