@@ -117,8 +117,6 @@ def quality_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
     first category ('' kept); q5 and q6 flags for dangling review and related ids. q1-q3 are
     rounded to two decimals, ties to even.
     """
-    r2 = lambda c: round_half_even(c, 2)
-
     q1 = null_percent(reviews, "reviews.").unionByName(null_percent(products, "products."))
 
     per_asin = reviews.groupBy("asin").agg(*keyed_y_sums("overall"))
@@ -172,9 +170,9 @@ def quality_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
     )
 
     return (
-        _rows("q1", q1, r2(F.col("value")))
-        .unionByName(_rows("q2", q2, r2(F.col("value"))))
-        .unionByName(_rows("q3", q3, r2(F.col("value"))))
+        _rows("q1", q1, round_half_even("value", 2))
+        .unionByName(_rows("q2", q2, round_half_even("value", 2)))
+        .unionByName(_rows("q3", q3, round_half_even("value", 2)))
         .unionByName(_rows("q4", q4))
         .unionByName(_rows("q5", q5))
         .unionByName(_rows("q6", q6))

@@ -8,7 +8,7 @@ with its skew-join split; the catalog side is never broadcast without a size bou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.functions.columns import first_category, present, text_year, vote_counts
@@ -170,8 +170,9 @@ FROM reviews r LEFT JOIN (SELECT DISTINCT ON (asin) * FROM products) p USING (as
 def top_reviewed_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k most-reviewed asins (catalog or not) with mean rating and catalog title.
 
-    Titles are fetched with a semi join against the k ids, so the catalog is filtered before it
-    meets the ranking.
+    The ranking runs once (top-k per task, then merged) and its k rows come back to the driver;
+    their ids then become an ``IN`` filter pushed into the catalog scan, so only those products
+    are read for titles.
     """
     reviews = read_reviews(spark, source_dir)
     order = [F.col("reviews").desc(), F.col("asin").asc()]
@@ -180,16 +181,17 @@ def top_reviewed_products(spark: SparkSession, source_dir: str, k: int = 10) ->
         .agg(F.count(F.lit(1)).alias("reviews"), F.avg("overall").alias("mean_rating"))
         .orderBy(*order)
         .limit(k)
+        .collect()
     )
-    titles = lookup_products(
-        distinct_products(read_products(spark, source_dir)).select("asin", "title"), top
+    ranked = spark.createDataFrame(
+        [(i + 1, r["asin"], r["reviews"], r["mean_rating"]) for i, r in enumerate(top)],
+        "rank int, asin string, reviews bigint, mean_rating double",
     )
-    return top.join(titles, "asin", "left").select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "asin",
-        "reviews",
-        "mean_rating",
-        "title",
+    titles = distinct_products(
+        lookup_products(read_products(spark, source_dir), [r["asin"] for r in top])
+    ).select("asin", "title")
+    return ranked.join(titles, "asin", "left").select(
+        "rank", "asin", "reviews", "mean_rating", "title"
     )
 
 
