@@ -89,3 +89,32 @@ def related_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the product cluster table, replacing earlier output."""
     table = related_component_table(read_products(spark, source_dir))
     return write_table(table, job_dir(spark, "related_components", source_dir))
+
+
+_RELATIONS = ("also_bought", "also_viewed", "bought_together", "buy_after_viewing")
+
+_LISTS_SQL = "lists AS (" + " UNION ALL ".join(
+    f"SELECT asin, '{r}' AS relation, {q.related_list(r)} AS ids FROM d" for r in _RELATIONS
+) + ")"
+
+NEIGHBOR_PRICE_BY_RELATION_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (asin) * FROM products),
+prices AS (SELECT asin, {q.present()} AS price FROM d),
+{_LISTS_SQL},
+e AS (SELECT asin, relation, unnest(ids) AS target FROM lists WHERE ids IS NOT NULL),
+j AS (SELECT e.asin, e.relation, p.price FROM e JOIN prices p ON p.asin = e.target
+      WHERE p.price IS NOT NULL)
+SELECT l.asin, l.relation, CAST(len(l.ids) AS INTEGER) AS listed,
+       CAST((SELECT count(*) FROM j WHERE j.asin = l.asin AND j.relation = l.relation) AS INTEGER)
+         AS priced,
+       (SELECT avg(j.price) FROM j WHERE j.asin = l.asin AND j.relation = l.relation) AS mean_price
+FROM lists l WHERE l.ids IS NOT NULL
+"""
+
+RELATED_EDGES_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (asin) * FROM products),
+{_LISTS_SQL}
+SELECT asin AS source, relation, CAST(i - 1 AS INTEGER) AS position, ids[i] AS target
+FROM (SELECT asin, relation, ids, unnest(range(1, len(ids) + 1)) AS i
+      FROM lists WHERE ids IS NOT NULL AND len(ids) > 0)
+"""

@@ -294,7 +294,38 @@ def product_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     All parts are keyed by asin, so the joins line up on one hash partitioning of asin. The
     table is written keyed by asin, replacing earlier output.
     """
-    rows = product_feature_rows(read_reviews(spark, source_dir), read_products(spark, source_dir))
-    return write_table(
-        rows, job_dir(spark, "product_feature_table", source_dir), sort_within=["asin"]
-    )
+    needed = ["asin", "categories", "salesRank", "related", "price", "title"]
+    catalog = distinct_products(read_products(spark, source_dir).select(*needed)).persist()
+    try:
+        # The deduplicated catalog feeds four branches (features, prices for the fill values,
+        # neighbour lists and neighbour prices); it is computed once and released after the
+        # write.
+        rows = product_feature_rows(read_reviews(spark, source_dir), catalog)
+        return write_table(
+            rows, job_dir(spark, "product_feature_table", source_dir), sort_within=["asin"]
+        )
+    finally:
+        catalog.unpersist()
+
+
+PRODUCT_FEATURE_TABLE_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (asin) * FROM products),
+r AS (SELECT asin, avg(overall) AS meanRating, count(*) AS countRating FROM reviews GROUP BY asin),
+prices AS (SELECT asin, {q.present()} AS price FROM d),
+s AS (SELECT avg(price) AS m, quantile_disc(price, 0.5) AS md FROM prices),
+lists AS (SELECT asin, {q.related_list('also_viewed')} AS ids FROM d),
+e AS (SELECT l.asin, unnest(l.ids) AS target FROM lists l WHERE l.ids IS NOT NULL),
+av AS (SELECT l.asin, CAST(len(l.ids) AS INTEGER) AS countAlsoViewed,
+              (SELECT avg(p.price) FROM e JOIN prices p ON p.asin = e.target
+               WHERE e.asin = l.asin) AS meanPriceAlsoViewed
+       FROM lists l WHERE l.ids IS NOT NULL)
+SELECT d.asin, r.meanRating, r.countRating,
+       {q.first_category('d.categories', blank_as_null=True)} AS category,
+       {q.sales_rank_keys('d.salesRank')}[1] AS bestSalesCategory,
+       {q.sales_rank_values('d.salesRank')}[1] AS bestSalesRank,
+       av.countAlsoViewed, av.meanPriceAlsoViewed,
+       coalesce({q.present('d.price')}, (SELECT m FROM s)) AS meanImputedPrice,
+       coalesce({q.present('d.price')}, (SELECT md FROM s)) AS medianImputedPrice,
+       coalesce(d.title, 'unknown') AS unknownImputedTitle
+FROM d LEFT JOIN r USING (asin) LEFT JOIN av USING (asin)
+"""
