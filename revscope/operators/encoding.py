@@ -41,11 +41,11 @@ def category_counts(prepared: DataFrame) -> DataFrame:
     )
 
 
-def fit_category_pipeline(prepared: DataFrame, k: int = 15) -> PipelineModel:
-    """Fit index -> one-hot -> PCA(k) on the ``category`` column. Fails if fewer than k exist."""
-    n_categories = prepared.select("category").distinct().count()
-    if n_categories < k:
-        raise ValueError(f"PCA with k={k} needs at least {k} categories; found {n_categories}")
+def fit_category_pipeline(prepared: DataFrame, k: int | None = 15) -> PipelineModel:
+    """Fit index -> one-hot -> PCA(k) on the ``category`` column; ``k=None`` stops at one-hot.
+
+    Fails with a clear error when PCA is asked for and fewer than k categories exist.
+    """
     stages = [
         StringIndexer(
             inputCol="category",
@@ -54,8 +54,12 @@ def fit_category_pipeline(prepared: DataFrame, k: int = 15) -> PipelineModel:
             handleInvalid="error",
         ),
         OneHotEncoder(inputCol="category_index", outputCol="one_hot_vec", dropLast=False),
-        PCA(k=k, inputCol="one_hot_vec", outputCol="pca_vec"),
     ]
+    if k is not None:
+        n_categories = prepared.select("category").distinct().count()
+        if n_categories < k:
+            raise ValueError(f"PCA with k={k} needs at least {k} categories; found {n_categories}")
+        stages.append(PCA(k=k, inputCol="one_hot_vec", outputCol="pca_vec"))
     return Pipeline(stages=stages).fit(prepared)
 
 

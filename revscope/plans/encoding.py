@@ -34,7 +34,7 @@ FROM (SELECT {q.first_category_or_unknown()} AS category, count(*) AS rows
 def category_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
     """(asin, category, one_hot) per product row; every category keeps its slot."""
     prepared = _prepared(spark, source_dir)
-    model = encoding.fit_category_pipeline(prepared, k=1)
+    model = encoding.fit_category_pipeline(prepared, k=None)
     out = encoding.encode_categories(model, prepared)
     return out.select("asin", "category", vector_to_array("one_hot_vec").alias("one_hot"))
 
