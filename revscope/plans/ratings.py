@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revscope.functions.columns import first_category, present, text_year, vote_counts
 from revscope.functions.literals import decode_categories, first_entry, with_decoded
 from revscope.operators.graph import neighbor_prices
+from revscope.operators.relational import skew_split_join
 from revscope.operators.profile import corr_matrix, moments
 from revscope.operators.stats import combined_sums, correlation_from_sums, keyed_y_sums
 from revscope.plans import sql_fragments as q
@@ -141,16 +142,23 @@ GROUP BY c.category
 
 
 def enriched_review_table(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every review with its product's title, present price and first category (blank as NULL)."""
+    """Every review with its product's title, present price and first category (blank as NULL).
+
+    The output is as large as the reviews, so products drawing more than 1% of them are
+    joined map-side (see :func:`skew_split_join`) instead of landing in one shuffle task.
+    """
     cats = distinct_products(products).select(
         "asin",
         "title",
         present("price").alias("price"),
         first_category(decode_categories("categories"), blank_as_null=True).alias("category"),
     )
-    return reviews.select("reviewerID", "asin", "overall", "unixReviewTime").join(
-        cats, "asin", "left"
-    ).select("reviewerID", "asin", "overall", "unixReviewTime", "title", "price", "category")
+    joined = skew_split_join(
+        reviews.select("reviewerID", "asin", "overall", "unixReviewTime"), cats, "asin", "left"
+    )
+    return joined.select(
+        "reviewerID", "asin", "overall", "unixReviewTime", "title", "price", "category"
+    )
 
 
 def enriched_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
