@@ -89,7 +89,7 @@ def category_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"), F.count("overall").alias("k")
     )
     cats = _product_categories(read_products(spark, source_dir), blank_as_null=False)
-    joined = pairs.join(cats.select("asin", "category"), "asin", "inner")
+    joined = skew_split_join(pairs, cats.select("asin", "category"), "asin", "inner")
     return joined.groupBy("category").agg(
         F.sum("n").alias("reviews"),
         F.count_distinct("reviewerID").alias("reviewers"),
@@ -228,7 +228,7 @@ def review_corr_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     prices = distinct_products(read_products(spark, source_dir)).select(
         "asin", present("price").alias("price")
     )
-    joined = measures.join(prices, "asin", "left")
+    joined = skew_split_join(measures, prices, "asin", "left")
     return corr_matrix(joined, REVIEW_MEASURES)
 
 
