@@ -209,15 +209,11 @@ def literal_decode_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Asins held by several catalog rows, their number of rows, and whether all rows agree.
 
-    Rows are hash-partitioned on asin once; grouping by every column (NULL equals NULL, NaN
-    equals NaN) and then by asin both reuse that partitioning.
+    Grouping by every column (NULL equals NULL, NaN equals NaN) collapses identical copies in
+    each task before the shuffle; the grouping by asin then moves only (asin, count) rows.
     """
     products = read_products(spark, source_dir)
-    variants = (
-        products.repartition("asin")
-        .groupBy(*PRODUCT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    variants = products.groupBy(*PRODUCT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         variants.groupBy("asin")
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))

@@ -267,16 +267,12 @@ FROM reviews GROUP BY 1
 def _row_copies(reviews: DataFrame) -> DataFrame:
     """Distinct review rows with their number of copies (NULL equals NULL).
 
-    Rows are hash-partitioned on (reviewerID, asin, unixReviewTime) once; grouping by all nine
-    columns and then by those three keys both reuse that partitioning, so the full rows cross
-    the network a single time.
+    Grouping on all nine columns combines identical copies inside each task before the shuffle,
+    and hashing on every column (text included) spreads the distinct rows of even a very hot
+    (reviewer, product, time) key over many tasks. Later groupings by fewer keys then only move
+    (keys, count) rows, again with partial aggregation.
     """
-    keys = ["reviewerID", "asin", "unixReviewTime"]
-    return (
-        reviews.repartition(*keys)
-        .groupBy(*REVIEW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    return reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
