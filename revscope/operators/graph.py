@@ -1,9 +1,9 @@
 """The product graph held in the ``related`` literal: edges, neighbour prices, components.
 
-Edges are produced by ``explode`` in the scan's task. Joins on the target id are skewed (a few
-products are listed by very many others); they are left to adaptive execution, which splits
-oversized partitions of the edge side, because the price side grows with the catalog and has
-no proven bound that would make a broadcast safe.
+Edges are produced by ``explode`` in the scan's task. Joins on a listed id are skewed (a few
+products are listed by very many others), so they use ``skew_split_join``: ids holding more
+than 1% of the edges are joined map-side against a broadcast of only their rows, and the rest
+take the shuffled join. The full price table is never broadcast: it grows with the catalog.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revscope.functions.columns import present
 from revscope.functions.literals import with_decoded
+from revscope.operators.relational import skew_split_join
 
 
 def related_lists(products: DataFrame, relation: str | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def neighbor_prices(products: DataFrame, relation: str | None = None) -> DataFra
         F.col("asin").alias("target"), present("price").alias("target_price")
     ).where(F.col("target_price").isNotNull())
     return (
-        edges.join(prices, "target", "left")
+        skew_split_join(edges, prices, "target", "left")
         .groupBy("asin", "relation", "listed")
         .agg(
             F.count("target_price").cast("int").alias("priced"),
@@ -106,7 +107,9 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = _both_ways(e)
     least = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     bigger = sym.where(F.col("v") > F.col("u"))
-    out = bigger.join(least, "u").select(F.col("m").alias("a"), F.col("v").alias("b"))
+    out = skew_split_join(bigger, least, "u", "inner").select(
+        F.col("m").alias("a"), F.col("v").alias("b")
+    )
     return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(
         F.col("u") != F.col("v")
     ).distinct()
@@ -117,7 +120,9 @@ def _small_star(e: DataFrame) -> DataFrame:
     sym = _both_ways(e)
     smaller = sym.where(F.col("v") < F.col("u"))
     least = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = smaller.join(least, "u").select(F.col("m").alias("a"), F.col("v").alias("b"))
+    linked = skew_split_join(smaller, least, "u", "inner").select(
+        F.col("m").alias("a"), F.col("v").alias("b")
+    )
     own = least.select(F.col("m").alias("a"), F.col("u").alias("b"))
     out = linked.unionByName(own)
     return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(

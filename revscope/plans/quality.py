@@ -46,12 +46,12 @@ GROUP BY asin
 def dangling_related_ids(products: DataFrame) -> DataFrame:
     """(asin, sources, occurrences) for ids in related lists that name no catalog product."""
     edges = all_related_ids(distinct_products(products))
-    missing = edges.join(
-        _catalog_ids(products).withColumnRenamed("asin", "target"), "target", "left_anti"
-    )
-    return missing.groupBy(F.col("target").alias("asin")).agg(
+    # Aggregate per listed id first (partial counts per task), so the anti join sees one row
+    # per id however often a popular id is listed.
+    per_id = edges.groupBy(F.col("target").alias("asin")).agg(
         F.count_distinct("source").alias("sources"), F.count(F.lit(1)).alias("occurrences")
     )
+    return per_id.join(_catalog_ids(products), "asin", "left_anti")
 
 
 def dangling_related_asins(spark: SparkSession, source_dir: str) -> DataFrame:
