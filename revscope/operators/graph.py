@@ -73,6 +73,11 @@ def connected_components(
     size rather than its diameter (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014). Each round's edges are written to the reliable checkpoint folder, which
     cuts lineage and lets a lost executor's work be re-read instead of recomputed.
+
+    As rounds progress each component's least node gathers edges to the whole component, so
+    the star joins become skewed on it. They are plain inner joins of an edge table with one
+    row per node, which adaptive execution's skew-join handling splits; computing hot keys
+    every round would cost more jobs than it saves.
     """
     from revscope.workspace import cut_lineage
 
@@ -107,9 +112,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = _both_ways(e)
     least = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     bigger = sym.where(F.col("v") > F.col("u"))
-    out = skew_split_join(bigger, least, "u", "inner").select(
-        F.col("m").alias("a"), F.col("v").alias("b")
-    )
+    out = bigger.join(least, "u").select(F.col("m").alias("a"), F.col("v").alias("b"))
     return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(
         F.col("u") != F.col("v")
     ).distinct()
@@ -120,9 +123,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     sym = _both_ways(e)
     smaller = sym.where(F.col("v") < F.col("u"))
     least = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = skew_split_join(smaller, least, "u", "inner").select(
-        F.col("m").alias("a"), F.col("v").alias("b")
-    )
+    linked = smaller.join(least, "u").select(F.col("m").alias("a"), F.col("v").alias("b"))
     own = least.select(F.col("m").alias("a"), F.col("u").alias("b"))
     out = linked.unionByName(own)
     return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(
