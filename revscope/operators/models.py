@@ -36,7 +36,11 @@ def keyed_split(
 
 
 def forest(max_depth: int = 5, seed: int = 102, num_trees: int = 20) -> RandomForestRegressor:
-    """Random forest regressor: 32 bins, a third of the features per split, bootstrap rows."""
+    """Random forest regressor: 32 bins, a third of the features per split, bootstrap rows.
+
+    Node ids are cached per row (cheaper than shipping the growing trees to executors at every
+    level of a deep forest), with the cache checkpointed every 10 iterations.
+    """
     return RandomForestRegressor(
         featuresCol="vec",
         labelCol="overall",
@@ -48,6 +52,8 @@ def forest(max_depth: int = 5, seed: int = 102, num_trees: int = 20) -> RandomFo
         bootstrap=True,
         subsamplingRate=1.0,
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
 
 

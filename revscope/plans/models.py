@@ -10,7 +10,7 @@ from revscope.operators import models
 from revscope.operators.profile import element_stats
 from revscope.sources.sinks import write_table
 from revscope.sources.tables import read_features
-from revscope.workspace import job_dir
+from revscope.workspace import ensure_checkpoint_dir, job_dir
 
 DEPTHS = (5, 7, 9, 12)
 SEED = 102
@@ -18,6 +18,7 @@ N_FEATURES = 8
 
 
 def _examples(spark: SparkSession, source_dir: str, split: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)  # forest training checkpoints its node-id cache
     return models.with_vectors(read_features(spark, source_dir, split))
 
 
