@@ -161,17 +161,20 @@ def skew_split_join(
     key: str,
     how: str = "left",
     fraction: float = 0.01,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join a large table to a table with one row per key, splitting off hot keys.
 
     Keys holding more than ``fraction`` of ``big``'s rows are joined map-side against a
     broadcast of only their rows of ``small`` (at most 1 / fraction keys, so the broadcast is
     bounded); all other rows take the ordinary shuffled join. A key holding a third of the
-    rows therefore never lands in one task. ``how`` is 'inner' or 'left'.
+    rows therefore never lands in one task. ``how`` is 'inner' or 'left'. ``hot`` may pass keys
+    already found (for example on a cheaper source table) instead of searching ``big``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports 'inner' and 'left' joins")
-    hot = hot_keys(big.select(key), key, fraction)
+    if hot is None:
+        hot = hot_keys(big.select(key), key, fraction)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)

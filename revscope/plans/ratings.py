@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revscope.functions.columns import first_category, present, text_year, vote_counts
 from revscope.functions.literals import decode_categories, first_entry, with_decoded
 from revscope.operators.graph import neighbor_prices
-from revscope.operators.relational import skew_split_join
+from revscope.operators.relational import hot_keys, skew_split_join
 from revscope.operators.profile import corr_matrix, moments
 from revscope.operators.stats import combined_sums, correlation_from_sums, keyed_y_sums
 from revscope.plans import sql_fragments as q
@@ -89,7 +89,9 @@ def category_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"), F.count("overall").alias("k")
     )
     cats = _product_categories(read_products(spark, source_dir), blank_as_null=False)
-    joined = skew_split_join(pairs, cats.select("asin", "category"), "asin", "inner")
+    # Hot products are found on the review ids themselves, not by re-aggregating the pairs.
+    hot = hot_keys(reviews.select("asin"), "asin", 0.01)
+    joined = skew_split_join(pairs, cats.select("asin", "category"), "asin", "inner", hot=hot)
     return joined.groupBy("category").agg(
         F.sum("n").alias("reviews"),
         F.count_distinct("reviewerID").alias("reviewers"),

@@ -64,8 +64,14 @@ def source_key(source_dir: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Output folder of one job over one source folder."""
-    return f"{work_root(spark)}/revscope/{job}/{source_key(source_dir)}"
+    """Output folder of one job over one source folder, for this release of the package.
+
+    The release is part of the path so that stream checkpoints and saved models written by an
+    older definition of a job are never resumed by a newer, possibly incompatible one.
+    """
+    from revscope import __version__
+
+    return f"{work_root(spark)}/revscope/{__version__}/{job}/{source_key(source_dir)}"
 
 
 def table_path(source_dir: str, name: str) -> str:
