@@ -5,31 +5,35 @@ import pytest
 
 from revscope.plans import catalog, graph, quality, ratings, reviewers
 
-JOBS = [
-    reviewers.reviewer_summary_approx,
-    reviewers.top_reviewers,
-    reviewers.reviewer_activity_by_year,
-    reviewers.duplicate_review_counts,
-    catalog.category_rank_report,
-    catalog.category_price_stats,
-    catalog.product_lookup,
-    ratings.rating_report,
-    ratings.category_rating_stats,
-    ratings.price_rating_corr_by_category,
-    ratings.enriched_reviews,
-    ratings.review_corr_matrix,
-    quality.product_membership_flags,
-    quality.dangling_related_asins,
-    graph.neighbor_price_by_relation,
-    graph.also_viewed_report,
-]
+def _batch_jobs():
+    """Every public ``(spark, source_dir)`` job of the batch modules.
+
+    Text search (NumPy in Arrow batches) and model training are excluded: they use Python and
+    ``pyspark.ml`` by design.
+    """
+    import inspect
+
+    from revscope.plans import encoding, steps
+
+    jobs = []
+    for module in (reviewers, catalog, ratings, quality, graph, steps, encoding):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "source_dir"]:
+                jobs.append(fn)
+    return jobs
+
+
+JOBS = _batch_jobs()
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: f"{j.__module__.rsplit('.', 1)[1]}.{j.__name__}")
 def test_no_python_udfs_or_cartesian_products(spark, sf01, job):
     text = _plan(job(spark, sf01))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
