@@ -417,3 +417,25 @@ def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows(reviews, ["reviewers", "reviewed_products"]).unionByName(
         rows(products, ["catalog_products", "brands"])
     )
+
+
+def category_rank_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sales-rank category: number of ranked products and approximate rank quartiles.
+
+    Over distinct asins, one value per (product, category) entry; quartiles come from
+    ``percentile_approx`` (rank error at most 1/10000 of the entries), so a category holding
+    most of the catalog needs no sort.
+    """
+    products = with_decoded(
+        distinct_products(read_products(spark, source_dir)), {"salesRank": "rank_map"}
+    )
+    entries = products.select(F.explode("rank_map").alias("category", "rank"))
+    q = F.percentile_approx("rank", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000)
+    return entries.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.min("rank").alias("min_rank"),
+        F.get(q, 0).alias("p25_rank"),
+        F.get(q, 1).alias("p50_rank"),
+        F.get(q, 2).alias("p75_rank"),
+        F.max("rank").alias("max_rank"),
+    )

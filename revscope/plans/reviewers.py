@@ -408,3 +408,23 @@ SELECT reviewerID, asin, reviewerName, reviewText, overall, summary,
        ({q.helpful_votes()} IS NOT NULL AND {q.text_year()} IS NOT NULL) AS valid
 FROM reviews
 """
+
+
+def reviewer_helpfulness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reviewer: helpful and total votes received and the helpful share.
+
+    The share is helpful / total votes, NULL when the reviewer has no parseable votes or none
+    were cast. Built from the profile aggregation, so the bulk reviewer is one ordinary row.
+    """
+    profiles = reviewer_profile_table(read_reviews(spark, source_dir))
+    share = F.when(F.col("total_votes") > 0, F.col("helpful_votes") / F.col("total_votes"))
+    return profiles.select(
+        "reviewerID", "helpful_votes", "total_votes", share.alias("helpful_share")
+    )
+
+
+REVIEWER_HELPFULNESS_SQL = f"""
+SELECT reviewerID, helpful_votes, total_votes,
+       CASE WHEN total_votes > 0 THEN helpful_votes / total_votes END AS helpful_share
+FROM ({REVIEWER_PROFILES_SQL})
+"""

@@ -66,3 +66,23 @@ def test_approx_distinct_of_empty_tables_is_zero(spark):
     src = make_source(spark, reviews=[], products=[])
     got = {r.measure: r.approx_distinct for r in catalog.approx_distinct_counts(spark, src).collect()}
     assert got == {"reviewers": 0, "reviewed_products": 0, "catalog_products": 0, "brands": 0}
+
+
+def test_category_rank_quantiles(spark, sf01):
+    import ast
+
+    products = pd.read_parquet(os.path.join(sf01, "products.parquet")).drop_duplicates("asin")
+    ranks = {}
+    for text in products["salesRank"].dropna():
+        # Test-side decoding of the literal text; the job itself never evaluates data.
+        for cat, rank in ast.literal_eval(text).items():
+            ranks.setdefault(cat, []).append(rank)
+    got = {r.category: r for r in catalog.category_rank_quantiles(spark, sf01).collect()}
+    assert set(got) == set(ranks)
+    for cat, values in ranks.items():
+        values = np.sort(np.array(values, dtype=float))
+        r = got[cat]
+        assert r.products == len(values)
+        assert (r.min_rank, r.max_rank) == (values[0], values[-1])
+        for p, col in [(0.25, "p25_rank"), (0.5, "p50_rank"), (0.75, "p75_rank")]:
+            _within_rank(values, r[col], p, len(values))
