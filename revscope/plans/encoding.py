@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revscope.operators import encoding
 from revscope.plans import sql_fragments as q
