@@ -214,24 +214,59 @@ LEFT JOIN (SELECT DISTINCT ON (asin) asin, title FROM products) p USING (asin)
 """
 
 REVIEW_MEASURES = ["overall", "price", "helpful_votes", "total_votes", "year"]
+_PER_REVIEW = ["overall", "helpful_votes", "total_votes", "year"]
 
 
 def review_corr_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pearson correlations of all pairs of five review measures, in one aggregation."""
+    """Pearson correlations of all pairs of five review measures (25 ordered pairs).
+
+    Four measures live on the review row and are correlated in one aggregation over reviews,
+    with no join. Price is constant within a product, so its pairs come from per-product sums
+    of the other measures joined to the priced catalog -- a join of one row per product, not
+    of every review.
+    """
     reviews = read_reviews(spark, source_dir)
     helpful, total = vote_counts("helpful")
     measures = reviews.select(
         "asin",
-        "overall",
-        helpful.alias("helpful_votes"),
-        total.alias("total_votes"),
-        text_year("reviewTime").alias("year"),
+        F.col("overall").cast("double").alias("overall"),
+        helpful.cast("double").alias("helpful_votes"),
+        total.cast("double").alias("total_votes"),
+        text_year("reviewTime").cast("double").alias("year"),
+    )
+    within = corr_matrix(measures, _PER_REVIEW)
+
+    per_asin = measures.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[s for m in _PER_REVIEW for s in keyed_y_sums(m, f"{m}__")],
+    )
+    prices = (
+        distinct_products(read_products(spark, source_dir))
+        .select("asin", present("price").alias("price"))
+        .where(F.col("price").isNotNull())
     )
-    prices = distinct_products(read_products(spark, source_dir)).select(
-        "asin", present("price").alias("price")
+    joined = per_asin.join(prices, "asin", "inner").withColumns(
+        {
+            "price__n": F.col("rows"),
+            "price__sy": F.col("rows") * F.col("price"),
+            "price__syy": F.col("rows") * F.col("price") * F.col("price"),
+            "price__ymin": F.col("price"),
+            "price__ymax": F.col("price"),
+        }
     )
-    joined = skew_split_join(measures, prices, "asin", "left")
-    return corr_matrix(joined, REVIEW_MEASURES)
+    others = _PER_REVIEW + ["price"]
+    sums = joined.agg(*[c for m in others for c in combined_sums("price", f"{m}__")])
+    pairs = []
+    for m in others:
+        n = F.coalesce(F.col(f"{m}__n"), F.lit(0)).cast("bigint")
+        r = correlation_from_sums(f"{m}__")
+        pairs.append(F.struct(F.lit("price").alias("col_a"), F.lit(m).alias("col_b"),
+                              n.alias("n"), r.alias("corr")))
+        if m != "price":
+            pairs.append(F.struct(F.lit(m).alias("col_a"), F.lit("price").alias("col_b"),
+                                  n.alias("n"), r.alias("corr")))
+    with_price = sums.select(F.inline(F.array(*pairs)))
+    return within.unionByName(with_price)
 
 
 def _pair_sql(a: str, b: str) -> str:
