@@ -148,3 +148,37 @@ def test_empty_tables(spark):
         "count_total": 0, "mean_price": None}
     r = ratings.rating_report(spark, src).first()
     assert r.count_total == 0 and r.variance_meanRating is None
+
+
+def test_ingest_products_decodes_and_quarantines(spark):
+    bad = ("x", "{'A': 'one'}", None, "[['Books']]", "t", None, float("nan"), "not a literal", None)
+    src = make_source(spark, products=HAND_PRODUCTS + [bad, HAND_PRODUCTS[0]])
+    typed = _by(catalog.ingest_products(spark, src), "asin")
+    assert len(typed) == 5  # the repeated row of 'a' collapses
+    assert typed["x"]["decode_errors"] == 2 and typed["x"]["salesRank"] is None
+    assert typed["x"]["categories"] == [["Books"]] and typed["x"]["price"] is None
+    assert typed["d"]["salesRank"] == {"Toys": 9, "Art": 2}
+    assert typed["a"]["related"] == {"also_viewed": ["b", "b", "c", "d", "zz"]}
+    assert typed["a"]["decode_errors"] == 0
+    from revscope.workspace import job_dir
+
+    quarantine = spark.read.parquet(job_dir(spark, "ingest_products", src) + "/quarantine")
+    rows = quarantine.collect()
+    assert [(r.asin, r.salesRank, r.related) for r in rows] == [
+        ("x", "{'A': 'one'}", "not a literal")]
+
+
+def test_single_operator_steps_on_hand_rows(spark, hand):
+    from revscope.plans import steps
+
+    flat = _by(steps.flatten_map_values(spark, hand), "asin")
+    assert flat["a"]["related_ids"] == ["b", "b", "c", "d", "zz"]
+    assert flat["b"]["related_ids"] == [] and flat["d"]["related_ids"] is None
+    means = _by(steps.neighbor_mean(spark, hand), "asin")
+    assert math.isclose(means["a"]["meanPriceAlsoViewed"], 20.0)
+    assert all(means[k]["meanPriceAlsoViewed"] is None for k in "bcd")
+    counts = _by(steps.related_count(spark, hand), "asin")
+    assert (counts["a"]["also_viewed"], counts["b"]["also_viewed"], counts["c"]["also_viewed"]) == (
+        5, 0, None)
+    approx = _by(steps.describe_approx(spark, hand), "measure")
+    assert approx["price"]["count"] == 3 and approx["price"]["p50"] == 10.0
