@@ -244,21 +244,18 @@ def lookup_products(products: DataFrame, ids: list[str] | DataFrame, id_column:
     return products.where(F.col("asin").isin(list(dict.fromkeys(ids))))
 
 
-def product_lookup(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    """Catalog rows of the k most-reviewed product ids (ids chosen from the reviews table)."""
-    reviews = read_reviews(spark, source_dir)
-    top_ids = (
-        reviews.groupBy("asin")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("asin").asc())
-        .limit(k)
-    )
-    return lookup_products(read_products(spark, source_dir), top_ids)
+def product_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog rows of every product id named by a review (ids taken from the reviews table).
+
+    The ids arrive as a DataFrame, so the lookup is a left semi join: repeated ids do not
+    repeat rows, repeated catalog rows are all returned, ids without a product give nothing.
+    """
+    ids = read_reviews(spark, source_dir).select("asin")
+    return lookup_products(read_products(spark, source_dir), ids)
 
 
 PRODUCT_LOOKUP_SQL = """
-SELECT p.* FROM products p
-WHERE p.asin IN (SELECT asin FROM reviews GROUP BY asin ORDER BY count(*) DESC, asin LIMIT 10)
+SELECT p.* FROM products p WHERE p.asin IN (SELECT asin FROM reviews)
 """
 
 PRICE_FRACTIONS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
