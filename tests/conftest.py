@@ -109,6 +109,9 @@ def _close(x, y, rel_tol):
         if x is None or y is None:
             assert x is None and y is None, (x, y)
             return
+        if math.isnan(float(x)) or math.isnan(float(y)):
+            assert math.isnan(float(x)) and math.isnan(float(y)), (x, y)
+            return
         assert math.isclose(float(x), float(y), rel_tol=rel_tol, abs_tol=1e-9), (x, y)
         return
     if hasattr(x, "isoformat") and hasattr(y, "isoformat"):
