@@ -239,7 +239,11 @@ def lookup_products(products: DataFrame, ids: list[str] | DataFrame, id_column:
     becomes a left semi join, which Spark broadcasts only when the id side is known to be small.
     """
     if isinstance(ids, DataFrame):
-        keys = ids.select(F.col(id_column).alias("asin")).where(F.col("asin").isNotNull())
+        # Distinct ids first: partial aggregation collapses repeated ids (a popular product
+        # named by millions of reviews) before the shuffle.
+        keys = (
+            ids.select(F.col(id_column).alias("asin")).where(F.col("asin").isNotNull()).distinct()
+        )
         return products.join(keys, "asin", "left_semi")
     return products.where(F.col("asin").isin(list(dict.fromkeys(ids))))
 

@@ -132,11 +132,13 @@ PROFILE_COLUMNS = [
 ]
 
 
-def run_stream_reviewer_profiles(spark: SparkSession, source: str, out: str) -> DataFrame:
+def run_stream_reviewer_profiles(
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep reviewer profiles current; state holds sums per reviewer, durable in the checkpoint."""
     helpful, total = vote_counts("helpful")
     agg = (
-        review_stream(spark, source)
+        review_stream(spark, source, max_files_per_trigger)
         .where(F.col("reviewerID").isNotNull())
         .groupBy("reviewerID")
         .agg(
@@ -162,10 +164,12 @@ def stream_reviewer_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def run_stream_product_ratings(spark: SparkSession, source: str, out: str) -> DataFrame:
+def run_stream_product_ratings(
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep each reviewed asin's review count and mean rating current."""
     agg = (
-        review_stream(spark, source)
+        review_stream(spark, source, max_files_per_trigger)
         .groupBy("asin")
         .agg(
             F.count(F.lit(1)).alias("countRating"),
@@ -188,14 +192,18 @@ def stream_product_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_stream_daily_reviews(
-    spark: SparkSession, source: str, out: str, lateness: str = DEFAULT_LATENESS
+    spark: SparkSession,
+    source: str,
+    out: str,
+    lateness: str = DEFAULT_LATENESS,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Reviews and mean rating per UTC day; late rows within ``lateness`` update their day.
 
     The watermark trails the latest event time by ``lateness``; days behind it are final and
     their state is dropped, which bounds the state to the accepted lateness.
     """
-    events = review_stream(spark, source).withColumn(
+    events = review_stream(spark, source, max_files_per_trigger).withColumn(
         "event_time", F.timestamp_seconds("unixReviewTime")
     )
     agg = (
@@ -231,7 +239,11 @@ ALERT_COLUMNS = ["reviewerID", "asin", "unixReviewTime", "overall"]
 
 
 def run_stream_dangling_reviews(
-    spark: SparkSession, source: str, catalog: DataFrame, out: str
+    spark: SparkSession,
+    source: str,
+    catalog: DataFrame,
+    out: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append every streamed review naming no catalog product to an alert table, exactly once.
 
@@ -242,7 +254,11 @@ def run_stream_dangling_reviews(
     # re-deduplicated for every micro-batch.
     ids = catalog.select("asin").where(F.col("asin").isNotNull()).distinct().persist()
     try:
-        alerts = review_stream(spark, source).select(*ALERT_COLUMNS).join(ids, "asin", "left_anti")
+        alerts = (
+            review_stream(spark, source, max_files_per_trigger)
+            .select(*ALERT_COLUMNS)
+            .join(ids, "asin", "left_anti")
+        )
         _run(
             alerts.select(*ALERT_COLUMNS)
             .writeStream.format("parquet")
@@ -274,11 +290,15 @@ def row_key(columns: list[str]) -> F.Column:
 
 
 def run_stream_review_dedup(
-    spark: SparkSession, source: str, out: str, lateness: str = DEFAULT_LATENESS
+    spark: SparkSession,
+    source: str,
+    out: str,
+    lateness: str = DEFAULT_LATENESS,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Write each distinct review row once. Seen-row state is durable in the checkpoint and is
     dropped for rows older than the watermark (``lateness`` behind the latest event time)."""
-    events = review_stream(spark, source).withColumn(
+    events = review_stream(spark, source, max_files_per_trigger).withColumn(
         "event_time", F.timestamp_seconds("unixReviewTime")
     )
     distinct = (
