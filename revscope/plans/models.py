@@ -84,9 +84,9 @@ def baseline_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(F.when(~F.col("is_train"), y)).alias("test_sum"),
         F.sum(F.when(~F.col("is_train"), y * y)).alias("test_sq"),
     )
-    m = F.col("train_sum") / F.col("train_rows")
+    m = F.try_divide(F.col("train_sum"), F.col("train_rows"))
     n = F.col("test_rows")
-    mse = F.col("test_sq") / n - F.lit(2.0) * m * F.col("test_sum") / n + m * m
+    mse = F.try_divide(F.col("test_sq") - F.lit(2.0) * m * F.col("test_sum"), n) + m * m
     return sums.select(
         "train_rows",
         "test_rows",

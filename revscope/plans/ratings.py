@@ -96,7 +96,7 @@ def category_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("n").alias("reviews"),
         F.count_distinct("reviewerID").alias("reviewers"),
         F.count_distinct("asin").alias("products"),
-        (F.sum("s") / F.sum("k")).alias("mean_rating"),
+        F.try_divide(F.sum("s"), F.sum("k")).alias("mean_rating"),
     )
 
 

@@ -200,7 +200,7 @@ def reviewer_activity_by_year(spark: SparkSession, source_dir: str) -> DataFrame
         F.sum("n").alias("reviews"),
         F.count(F.lit(1)).alias("active_reviewers"),
         F.count_if("is_first").alias("new_reviewers"),
-        (F.sum("rating_sum") / F.sum("rating_n")).alias("mean_rating"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rating_n")).alias("mean_rating"),
     )
 
 

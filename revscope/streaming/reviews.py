@@ -149,7 +149,7 @@ def run_stream_reviewer_profiles(
             F.sum(helpful).alias("helpful_votes"),
             F.sum(total).alias("total_votes"),
         )
-        .withColumn("avg_ratings", F.col("rating_sum") / F.col("rating_n"))
+        .withColumn("avg_ratings", F.try_divide(F.col("rating_sum"), F.col("rating_n")))
     )
     return _run_upserts(spark, agg, "reviewerID", PROFILE_COLUMNS, out)
 
@@ -176,7 +176,7 @@ def run_stream_product_ratings(
             F.sum("overall").alias("rating_sum"),
             F.count("overall").alias("rating_n"),
         )
-        .withColumn("meanRating", F.col("rating_sum") / F.col("rating_n"))
+        .withColumn("meanRating", F.try_divide(F.col("rating_sum"), F.col("rating_n")))
     )
     return _run_upserts(spark, agg, "asin", ["countRating", "meanRating"], out)
 
@@ -217,7 +217,7 @@ def run_stream_daily_reviews(
         .select(
             utc_date(F.unix_seconds(F.col("w.start"))).alias("day"),
             "reviews",
-            (F.col("rating_sum") / F.col("rating_n")).alias("mean_rating"),
+            (F.try_divide(F.col("rating_sum"), F.col("rating_n"))).alias("mean_rating"),
         )
     )
     return _run_upserts(spark, agg, "day", ["reviews", "mean_rating"], out)
