@@ -428,3 +428,31 @@ SELECT reviewerID, helpful_votes, total_votes,
        CASE WHEN total_votes > 0 THEN helpful_votes / total_votes END AS helpful_share
 FROM ({REVIEWER_PROFILES_SQL})
 """
+
+
+def helpfulness_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per star rating: reviews, reviews with at least one parseable vote, and their mean
+    helpful share (helpful / total votes of each such review)."""
+    helpful, total = vote_counts("helpful")
+    share = F.when(total > 0, helpful / total)
+    return (
+        read_reviews(spark, source_dir)
+        .select("overall", share.alias("share"))
+        .groupBy("overall")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count("share").alias("voted_reviews"),
+            F.avg("share").alias("mean_helpful_share"),
+        )
+    )
+
+
+HELPFULNESS_BY_RATING_SQL = f"""
+SELECT overall, count(*) AS reviews, count(share) AS voted_reviews,
+       avg(share) AS mean_helpful_share
+FROM (SELECT overall,
+             CASE WHEN {q.total_votes()} > 0 THEN {q.helpful_votes()} / {q.total_votes()} END
+               AS share
+      FROM reviews)
+GROUP BY overall
+"""
