@@ -374,3 +374,36 @@ SELECT d.asin, r.meanRating, r.countRating,
        coalesce(d.title, 'unknown') AS unknownImputedTitle
 FROM d LEFT JOIN r USING (asin) LEFT JOIN av USING (asin)
 """
+
+
+def category_review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per first category ('' kept, missing as NULL) and UTC calendar year: reviews and mean
+    rating of reviews of catalog products.
+
+    Reviews are first reduced to one row per (asin, year), so the catalog join sees at most
+    one row per product and year however popular the product is.
+    """
+    from revscope.functions.columns import calendar_year
+
+    per_asin_year = read_reviews(spark, source_dir).groupBy(
+        "asin", calendar_year("unixReviewTime").alias("year")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("overall").alias("s"),
+        F.count("overall").alias("k"),
+    )
+    cats = _product_categories(read_products(spark, source_dir), blank_as_null=False)
+    joined = per_asin_year.join(cats.select("asin", "category"), "asin", "inner")
+    return joined.groupBy("category", "year").agg(
+        F.sum("n").alias("reviews"), F.try_divide(F.sum("s"), F.sum("k")).alias("mean_rating")
+    )
+
+
+CATEGORY_REVIEW_TREND_SQL = f"""
+WITH {_CATS_SQL}
+SELECT c.category, CAST(year(DATE '1970-01-01' + CAST(floor(r.unixReviewTime / 86400) AS INTEGER))
+                        AS INTEGER) AS year,
+       count(*) AS reviews, avg(r.overall) AS mean_rating
+FROM reviews r JOIN cats c USING (asin)
+GROUP BY 1, 2
+"""
