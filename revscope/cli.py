@@ -1,6 +1,6 @@
 """Run one job from the command line, for example with spark-submit:
 
-    spark-submit --py-files revscope.zip -m revscope.cli reviewer_report s3a://bucket/tables
+    spark-submit --py-files revscope.zip revscope/cli.py reviewer_report s3a://bucket/tables
     python -m revscope.cli top_reviewers /data/tables --show 10
     python -m revscope.cli enriched_reviews /data/tables --out /data/out/enriched
 
