@@ -132,6 +132,12 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when the two (distinct) edge sets are equal: one job that stops at a first difference."""
+    """True when the two (distinct, checkpointed) edge sets are equal.
+
+    Different sizes settle it from the stored files; only equal sizes need the exact
+    comparison, one job that stops at a first difference.
+    """
+    if a.count() != b.count():
+        return False
     differences = a.exceptAll(b).unionByName(b.exceptAll(a))
     return differences.limit(1).count() == 0
