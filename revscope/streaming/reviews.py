@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from revscope.functions.columns import text_year, utc_date, vote_counts
 from revscope.plans.reviewers import INGEST_REVIEWS_SQL, TYPED_REVIEW_COLUMNS, typed_reviews
 from revscope.sources.tables import REVIEW_COLUMNS, REVIEWS_SCHEMA, read_products
-from revscope.workspace import path_is_dir, table_path
+from revscope.workspace import path_exists, path_is_dir, table_path
 
 BATCH = "batch_id"
 DEFAULT_LATENESS = "450 days"
@@ -105,6 +105,46 @@ def stream_ingest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- maintained aggregates -------------------------------------------------------------------
 
 
+SNAPSHOT = "upto"
+
+
+def current_table(
+    spark: SparkSession, out: str, key: str, columns: list[str], schema: T.StructType
+) -> DataFrame:
+    """The current upserted table: the latest snapshot plus the changes written after it."""
+    changes = _read_batches(spark, f"{out}/changes", schema)
+    snapshots_path = f"{out}/snapshots"
+    if not path_exists(spark, snapshots_path):
+        return latest_per_key(changes, key, columns)
+    full = T.StructType(list(schema.fields) + [T.StructField(SNAPSHOT, T.LongType())])
+    snapshots = spark.read.schema(full).parquet(snapshots_path)
+    upto = snapshots.agg(F.max(SNAPSHOT)).first()[0]
+    if upto is None:
+        return latest_per_key(changes, key, columns)
+    base = snapshots.where(F.col(SNAPSHOT) == upto).select(
+        key, *columns, F.lit(upto).cast("long").alias(BATCH)
+    )
+    later = changes.where(F.col(BATCH) > upto)
+    return latest_per_key(base.unionByName(later), key, columns)
+
+
+def compact_upserts(
+    spark: SparkSession, out: str, key: str, columns: list[str], schema: T.StructType
+) -> int | None:
+    """Write the current table as a snapshot up to the latest batch; return that batch id.
+
+    Readers then combine the snapshot with later changes only. Nothing is deleted: change
+    folders up to the snapshot can be expired by the storage's own retention.
+    """
+    changes = _read_batches(spark, f"{out}/changes", schema)
+    latest = changes.agg(F.max(BATCH)).first()[0]
+    if latest is None:
+        return None
+    current = current_table(spark, out, key, columns, schema)
+    current.write.mode("overwrite").parquet(f"{out}/snapshots/{SNAPSHOT}={latest}")
+    return latest
+
+
 def _run_upserts(
     spark: SparkSession, aggregated: DataFrame, key: str, columns: list[str], out: str
 ) -> DataFrame:
@@ -120,7 +160,7 @@ def _run_upserts(
         f"{out}/checkpoint",
     )
     schema = aggregated.select(key, *columns).schema
-    return latest_per_key(_read_batches(spark, changes_path, schema), key, columns)
+    return current_table(spark, out, key, columns, schema)
 
 
 PROFILE_COLUMNS = [

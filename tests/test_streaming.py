@@ -89,3 +89,25 @@ def test_dedup_and_alerts_exactly_once(spark, sf01):
     assert alerts.count() == want + 50 - chunks[0].head(50)["asin"].isin(
         catalog.select("asin").toPandas()["asin"]).sum()
 
+
+
+def test_compacted_upserts_read_the_same(spark, sf01):
+    folder, chunks, schema = _landing(sf01, 3)
+    out = tempfile.mkdtemp(prefix="run-out-")
+    _drop(folder, chunks[0], schema, 0)
+    streams.run_stream_product_ratings(spark, folder, out, max_files_per_trigger=1)
+    _drop(folder, chunks[1], schema, 1)
+    before = streams.run_stream_product_ratings(spark, folder, out, max_files_per_trigger=1)
+    table_schema = before.schema
+    upto = streams.compact_upserts(spark, out, "asin", ["countRating", "meanRating"], table_schema)
+    assert upto == 1
+    after = streams.current_table(spark, out, "asin", ["countRating", "meanRating"], table_schema)
+    assert sorted(after.collect()) == sorted(before.collect())
+    _drop(folder, chunks[2], schema, 2)
+    final = streams.run_stream_product_ratings(spark, folder, out, max_files_per_trigger=1)
+    raw = pd.read_parquet(os.path.join(sf01, "reviews.parquet"))
+    want = raw.groupby("asin")["overall"].agg(["count", "mean"])
+    got = {r.asin: (r.countRating, r.meanRating) for r in final.collect()}
+    assert set(got) == set(want.index)
+    for asin, (n, mean) in got.items():
+        assert n == want.loc[asin, "count"] and abs(mean - want.loc[asin, "mean"]) < 1e-9
