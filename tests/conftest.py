@@ -52,7 +52,7 @@ def duck_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def duck_rows(source_dir: str, sql: str) -> list[tuple]:
+def duck_rows(source_dir: str, sql: str) -> tuple[list[tuple], list[str]]:
     con = duck_over(source_dir)
     rel = con.sql(sql)
     return [tuple(r) for r in rel.fetchall()], rel.columns
