@@ -3,6 +3,7 @@
     spark-submit --py-files revscope.zip revscope/cli.py reviewer_report s3a://bucket/tables
     python -m revscope.cli top_reviewers /data/tables --show 10
     python -m revscope.cli enriched_reviews /data/tables --out /data/out/enriched
+    python -m revscope.cli --list
 
 A job is any public function ``(spark, source_dir)`` of the ``revscope.plans`` modules or of
 ``revscope.streaming.reviews``. Without ``--out`` the result is shown; with it, written as
@@ -42,9 +43,25 @@ def find_job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
+def job_names() -> list[str]:
+    """Names of all jobs, in module order."""
+    names = []
+    for module_name in MODULES:
+        module = importlib.import_module(module_name)
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or fn.__module__ != module_name:
+                continue
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
+                names.append(name)
+    return names
+
+
 def main(argv: list[str] | None = None) -> None:
+    if argv and argv[0] == "--list":
+        print("\n".join(job_names()))
+        return
     parser = argparse.ArgumentParser(prog="revscope", description=__doc__.splitlines()[0])
-    parser.add_argument("job", help="job name, e.g. reviewer_report")
+    parser.add_argument("job", help="job name, e.g. reviewer_report (--list shows all)")
     parser.add_argument("source_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")

@@ -17,3 +17,11 @@ def test_unknown_or_helper_names_are_rejected():
         cli.find_job("no_such_job")
     with pytest.raises(SystemExit):
         cli.find_job("reviewer_profile_table")  # a helper taking a DataFrame, not a job
+
+
+def test_job_list_covers_each_area():
+    names = cli.job_names()
+    for job in ("reviewer_report", "quality_report", "related_components", "title_vectors",
+                "model_selection_report", "stream_ingest_reviews", "vote_split"):
+        assert job in names
+    assert len(names) == len(set(names))
