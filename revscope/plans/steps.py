@@ -55,6 +55,7 @@ JSON_REPORT_SINK_SQL = QUALITY_REPORT_SQL
 
 
 def project_rename(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews projected to four columns and renamed to reviewer_id, product_id, rating, review_time."""
     mapping = {"reviewerID": "reviewer_id", "asin": "product_id", "overall": "rating",
                "unixReviewTime": "review_time"}
     return rel.project(read_reviews(spark, source_dir), mapping)
@@ -67,6 +68,7 @@ SELECT reviewerID AS reviewer_id, asin AS product_id, overall AS rating,
 
 
 def cast_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews with the rating cast to int and the epoch seconds to double (misfits become NULL)."""
     reviews = read_reviews(spark, source_dir).select("reviewerID", "asin", "overall", "unixReviewTime")
     return rel.cast_columns(reviews, {"overall": "int", "unixReviewTime": "double"})
 
@@ -104,6 +106,7 @@ WHERE r.overall IS NOT NULL AND NOT isnan(r.overall) AND p.price IS NOT NULL AND
 
 
 def vote_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every review's vote text with its parsed helpful and total votes."""
     helpful, total = vote_counts("helpful")
     return read_reviews(spark, source_dir).select(
         "reviewerID", "asin", "helpful", helpful.alias("helpful_votes"), total.alias("total_votes")
@@ -117,6 +120,7 @@ SELECT reviewerID, asin, helpful, {q.helpful_votes()} AS helpful_votes,
 
 
 def year_from_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every review's date text with the year read from its last four characters."""
     return read_reviews(spark, source_dir).select(
         "reviewerID", "asin", "reviewTime", text_year("reviewTime").alias("year")
     )
@@ -126,6 +130,7 @@ YEAR_FROM_TEXT_SQL = f"SELECT reviewerID, asin, reviewTime, {q.text_year()} AS y
 
 
 def year_from_epoch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every review's epoch seconds with the 365-day year and the UTC calendar year."""
     return read_reviews(spark, source_dir).select(
         "reviewerID",
         "asin",
