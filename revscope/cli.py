@@ -57,6 +57,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     if argv and argv[0] == "--list":
         print("\n".join(job_names()))
         return

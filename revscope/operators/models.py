@@ -58,6 +58,7 @@ def forest(max_depth: int = 5, seed: int = 102, num_trees: int = 20) -> RandomFo
 
 
 def rmse(label: str = "overall", prediction: str = "prediction") -> Column:
+    """Root mean squared error of ``prediction`` against ``label``, as an aggregate."""
     return F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2)))
 
 

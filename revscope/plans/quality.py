@@ -33,6 +33,7 @@ def dangling_review_ids(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def dangling_review_asins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewed product ids missing from the catalog, with how many reviews name each."""
     return dangling_review_ids(read_reviews(spark, source_dir), read_products(spark, source_dir))
 
 
@@ -55,6 +56,7 @@ def dangling_related_ids(products: DataFrame) -> DataFrame:
 
 
 def dangling_related_asins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids in related lists missing from the catalog, with listing products and occurrences."""
     return dangling_related_ids(read_products(spark, source_dir))
 
 
@@ -89,6 +91,7 @@ def membership_flags(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_membership_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per distinct catalog asin: whether it has reviews and whether any related list names it."""
     return membership_flags(read_reviews(spark, source_dir), read_products(spark, source_dir))
 
 
@@ -218,6 +221,7 @@ def run_quality_report(
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data-quality report over both tables; also writes its rows and the nested JSON report."""
     return run_quality_report(
         spark,
         table_path(source_dir, "reviews"),

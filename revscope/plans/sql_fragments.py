@@ -5,6 +5,7 @@ VOTE_PATTERN = r"'^\[ *([0-9]+) *, *([0-9]+) *\]$'"
 
 
 def helpful_votes(col: str = "helpful") -> str:
+    """DuckDB: first integer of a well-formed vote pair."""
     return (
         f"CASE WHEN regexp_matches({col}, {VOTE_PATTERN}) "
         f"THEN TRY_CAST(regexp_extract({col}, {VOTE_PATTERN}, 1) AS BIGINT) END"
@@ -12,6 +13,7 @@ def helpful_votes(col: str = "helpful") -> str:
 
 
 def total_votes(col: str = "helpful") -> str:
+    """DuckDB: second integer of a well-formed vote pair."""
     return (
         f"CASE WHEN regexp_matches({col}, {VOTE_PATTERN}) "
         f"THEN TRY_CAST(regexp_extract({col}, {VOTE_PATTERN}, 2) AS BIGINT) END"
@@ -19,6 +21,7 @@ def total_votes(col: str = "helpful") -> str:
 
 
 def text_year(col: str = "reviewTime") -> str:
+    """DuckDB: last four characters as a year when they are four digits."""
     return (
         f"CASE WHEN regexp_matches(right({col}, 4), '^[0-9]{{4}}$') "
         f"THEN CAST(right({col}, 4) AS INTEGER) END"
@@ -26,22 +29,27 @@ def text_year(col: str = "reviewTime") -> str:
 
 
 def utc_date(col: str = "unixReviewTime") -> str:
+    """DuckDB: UTC date of epoch seconds."""
     return f"(DATE '1970-01-01' + CAST(floor({col} / 86400) AS INTEGER))"
 
 
 def calendar_year(col: str = "unixReviewTime") -> str:
+    """DuckDB: UTC calendar year of epoch seconds."""
     return f"CAST(year({utc_date(col)}) AS INTEGER)"
 
 
 def epoch_year(col: str = "unixReviewTime") -> str:
+    """DuckDB: 1970 plus whole 365-day years."""
     return f"CAST(1970 + floor({col} / 31536000) AS INTEGER)"
 
 
 def present(col: str = "price") -> str:
+    """DuckDB: the value with NaN as NULL."""
     return f"CASE WHEN NOT isnan({col}) THEN {col} END"
 
 
 def round2(expr: str) -> str:
+    """DuckDB: round to two decimals, ties to even."""
     return f"round_even(({expr}) * 100, 0) / 100"
 
 
@@ -63,6 +71,7 @@ _FIRST_NAME_TOKEN = (
 
 
 def first_category(col: str = "categories", blank_as_null: bool = False) -> str:
+    """DuckDB: first name of the first path of a categories literal."""
     token = _FIRST_NAME_TOKEN.replace("categories", col)
     name = f"CASE WHEN {token} <> '' THEN {_unquote(token)} END"
     if blank_as_null:
@@ -71,6 +80,7 @@ def first_category(col: str = "categories", blank_as_null: bool = False) -> str:
 
 
 def first_category_or_unknown(col: str = "categories") -> str:
+    """DuckDB: first category, 'unknown' when missing or blank."""
     return f"coalesce({first_category(col, blank_as_null=True)}, 'unknown')"
 
 
@@ -79,6 +89,7 @@ _RANK_ENTRY = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"): *(-?[0-9]+)""".replace(
 
 
 def sales_rank_keys(col: str = "salesRank") -> str:
+    """DuckDB: category names of a salesRank literal, in written order."""
     return (
         f"list_transform(regexp_extract_all({col}, '{_RANK_ENTRY}', 1), "
         f"lambda k: {_unquote('k')})"
@@ -86,6 +97,7 @@ def sales_rank_keys(col: str = "salesRank") -> str:
 
 
 def sales_rank_values(col: str = "salesRank") -> str:
+    """DuckDB: ranks of a salesRank literal, in written order."""
     return (
         f"list_transform(regexp_extract_all({col}, '{_RANK_ENTRY}', 2), "
         f"lambda v: CAST(v AS INTEGER))"

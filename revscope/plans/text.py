@@ -76,6 +76,7 @@ def fit_and_save_title_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def title_word2vec_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train, save and list the title word vectors (word, count, vector)."""
     return fit_and_save_title_model(spark, source_dir)
 
 

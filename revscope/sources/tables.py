@@ -63,10 +63,12 @@ def read_table(
 
 
 def read_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review table with its declared schema."""
     return read_table(spark, source_dir, "reviews", REVIEWS_SCHEMA)
 
 
 def read_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw catalog with its declared schema (literal columns as text)."""
     return read_table(spark, source_dir, "products", PRODUCTS_SCHEMA)
 
 

@@ -95,6 +95,7 @@ def run_stream_ingest(
 
 
 def stream_ingest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed review table kept current from the review files, exactly once."""
     from revscope.workspace import job_dir
 
     return run_stream_ingest(
@@ -195,6 +196,7 @@ def run_stream_reviewer_profiles(
 
 
 def stream_reviewer_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewer profiles kept current from the review stream."""
     from revscope.workspace import job_dir
 
     return run_stream_reviewer_profiles(
@@ -222,6 +224,7 @@ def run_stream_product_ratings(
 
 
 def stream_product_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reviewed asin review count and mean rating, kept current from the stream."""
     from revscope.workspace import job_dir
 
     return run_stream_product_ratings(
@@ -264,6 +267,7 @@ def run_stream_daily_reviews(
 
 
 def stream_daily_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews and mean rating per UTC day from the stream, late rows accepted."""
     from revscope.workspace import job_dir
 
     return run_stream_daily_reviews(
@@ -311,6 +315,7 @@ def run_stream_dangling_reviews(
 
 
 def stream_dangling_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts for streamed reviews naming no catalog product, written exactly once."""
     from revscope.workspace import job_dir
 
     return run_stream_dangling_reviews(
@@ -355,6 +360,7 @@ def run_stream_review_dedup(
 
 
 def stream_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct review row of the stream written once."""
     from revscope.workspace import job_dir
 
     return run_stream_review_dedup(

@@ -75,6 +75,7 @@ def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Location of ``<name>.parquet`` in a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -87,6 +88,7 @@ def path_is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
