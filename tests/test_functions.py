@@ -1,4 +1,5 @@
-"""Column functions and literal decoding on hand-written odd values."""
+"""Column functions and literal decoding on hand-written odd values (made up for the tests,
+including deliberately malformed literals)."""
 
 
 

@@ -111,6 +111,7 @@ def test_membership_flags(spark, hand):
 
 
 def test_literal_audit_counts_undecodable(spark):
+    # Made-up catalog rows; 'junk' is a deliberately malformed literal.
     rows = [("x", "junk", None, "[]", None, None, None, "{'also_viewed': ['a']}", None),
             ("y", "{}", None, "[[]]", None, None, None, None, None)]
     src = make_source(spark, products=rows)
@@ -151,6 +152,7 @@ def test_empty_tables(spark):
 
 
 def test_ingest_products_decodes_and_quarantines(spark):
+    # A made-up catalog row with two deliberately malformed literals.
     bad = ("x", "{'A': 'one'}", None, "[['Books']]", "t", None, float("nan"), "not a literal", None)
     src = make_source(spark, products=HAND_PRODUCTS + [bad, HAND_PRODUCTS[0]])
     typed = _by(catalog.ingest_products(spark, src), "asin")
