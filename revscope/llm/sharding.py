@@ -107,7 +107,7 @@ def _deal_large(large: pd.DataFrame, shards: int, even: float) -> tuple[np.ndarr
     text = large["key"].to_numpy(np.int64) >> _COPY_BITS
     together = large.groupby(text)["size"].transform("sum") <= LARGE_GROUP * even
     alone = np.where(together, -1, np.arange(len(large)))
-    unit = pd.factorize(pd.MultiIndex.from_arrays([text, alone]))[0]
+    unit = large.groupby([text, alone]).ngroup().to_numpy(np.int64)
     sizes = np.bincount(unit, large["size"]) if len(large) else np.zeros(0)
     held = [(0.0, k) for k in range(shards)]
     chosen = np.zeros(len(sizes), np.int64)
