@@ -19,22 +19,19 @@ LEAST_LINES = 2
 LEAST_CHARS = 40
 #: So many repeated digests are sent to every task; more are joined by a shuffle.
 BROADCAST_DIGESTS = 1_000_000
+#: Splitting here keeps every character, so a text's lines joined together are the text again.
 _LINE_END = r"(?<=\n)|(?<=[.!?]\x20)"
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Add the array ``lines``; joined together they are the text again."""
-    return documents.withColumn("lines", F.split("text", _LINE_END, -1))
-
-
 def line_chunks(documents: DataFrame) -> DataFrame:
     """(doc_id, first, n_lines, content) for every chunk of enough lines.
 
     ``documents`` has (doc_id, text). ``content`` is the chunk's lines without the white space at
     their ends, which may differ between copies.
     """
-    trimmed = F.transform("lines", lambda line: F.regexp_replace(line, r"\s+$", ""))
-    lines = _lines(documents).select("doc_id", trimmed.alias("lines"))
+    trimmed = F.transform("lines", lambda line: F.rtrim(line, F.lit(" \n\r\t")))
+    lines = documents.select("doc_id", F.split("text", _LINE_END, -1).alias("lines"))
+    lines = lines.select("doc_id", trimmed.alias("lines"))
     hashed = lines.select(
         "doc_id", "lines", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes")
     )
@@ -97,7 +94,7 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
 def remove_repeated_lines(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per document: doc_id, text without repeated passages, n_lines and n_removed.
+    """One row per document: doc_id, text without repeated passages, and n_removed lines.
 
     NULL texts become empty. Rows that repeat an id are one document, so they keep the same
     lines. Rows without an id are returned as they are.
@@ -111,14 +108,14 @@ def remove_repeated_lines(
         .groupBy("doc_id")
         .agg(F.collect_set("at").alias("removed"))
     )
-    lines = _lines(texts.join(removed, "doc_id", "left"))
-    kept = F.filter("lines", lambda line, at: ~F.array_contains("removed", at))
-    n_removed = F.coalesce(F.array_size("removed"), F.lit(0))
-    return lines.select(
+    kept = F.filter(
+        F.split("text", _LINE_END, -1), lambda line, at: ~F.array_contains("removed", at)
+    )
+    changed = F.col("removed").isNotNull()
+    return texts.join(removed, "doc_id", "left").select(
         "doc_id",
-        F.coalesce(F.array_join(kept, ""), "text").alias("text"),
-        F.size("lines").alias("n_lines"),
-        n_removed.alias("n_removed"),
+        F.when(changed, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"),
+        F.when(changed, F.size("removed")).otherwise(0).alias("n_removed"),
     )
 
 
