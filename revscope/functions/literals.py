@@ -26,6 +26,14 @@ RELATED_TYPE = "map<string,array<string>>"
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 _HEX_AS_UNICODE = r"$1\\u00$2"
 
+_QUOTED = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
+#: What each literal holds outside its strings.
+_SHAPES = {
+    SALES_RANK_TYPE: r"^\s*\{[\s:,0-9-]*\}\s*$",
+    CATEGORIES_TYPE: r"^\s*\[\s*(\[[\s,]*\][\s,]*)*+\]\s*$",
+    RELATED_TYPE: r"^\s*\{\s*(:\s*\[[\s,]*\][\s,]*)*+\}\s*$",
+}
+
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
 
@@ -44,7 +52,17 @@ def literal_as_json(text: ColumnOrName) -> Column:
 
 
 def _decode(text: ColumnOrName, type_ddl: str) -> Column:
-    return F.from_json(literal_as_json(text), type_ddl, _JSON_OPTIONS)
+    """The literal as ``type_ddl``; NULL for text of another shape or with anything behind it.
+
+    ``from_json`` ignores what follows a value and reads nested values as text. So the text is
+    parsed as the only element of a list, and what stands outside its strings must be brackets
+    and separators of the expected shape.
+    """
+    parsed = F.from_json(
+        F.concat(F.lit("["), literal_as_json(text), F.lit("]")), f"array<{type_ddl}>", _JSON_OPTIONS
+    )
+    outside = F.regexp_replace(_col(text), _QUOTED, "")
+    return F.when((F.size(parsed) == 1) & outside.rlike(_SHAPES[type_ddl]), F.get(parsed, 0))
 
 
 def dict_entries(raw_map: ColumnOrName) -> Column:

@@ -1,9 +1,8 @@
 """The product graph held in the ``related`` literal: edges, neighbour prices, components.
 
-Edges are produced by ``explode`` in the scan's task. Joins on a listed id are skewed (a few
-products are listed by very many others), so they use ``skew_split_join``: ids holding more
-than 1% of the edges are joined map-side against a broadcast of only their rows, and the rest
-take the shuffled join. The full price table is never broadcast: it grows with the catalog.
+Edges are produced by ``explode`` in the scan's task. Joins on a listed id are skewed, as a few
+products are listed by very many others; they are plain joins, whose large tasks adaptive
+execution splits.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from revscope.functions.columns import present
 from revscope.functions.literals import with_decoded
-from revscope.operators.relational import skew_split_join
 
 
 def related_lists(products: DataFrame, relation: str | None = None) -> DataFrame:
@@ -53,7 +51,7 @@ def neighbor_prices(products: DataFrame, relation: str | None = None) -> DataFra
         F.col("asin").alias("target"), present("price").alias("target_price")
     ).where(F.col("target_price").isNotNull())
     return (
-        skew_split_join(edges, prices, "target", "left")
+        edges.join(prices, "target", "left")
         .groupBy("asin", "relation", "listed")
         .agg(
             F.count("target_price").cast("int").alias("priced"),
@@ -62,9 +60,7 @@ def neighbor_prices(products: DataFrame, relation: str | None = None) -> DataFra
     )
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components by alternating large-star and small-star rounds.
 
     ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst``. Each node's ``component``
@@ -87,16 +83,9 @@ def connected_components(
         .distinct()
     )
     e = cut_lineage(e)
-    converged = False
-    for _ in range(max_rounds):
-        before = e
+    while not _all_stars(e):
         e = cut_lineage(_small_star(_large_star(e)))
-        if _same_edges(before, e):
-            converged = True
-            break
-    if not converged:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # After convergence every non-root node has exactly one edge (root, node), root least.
+    # Now every non-root node has exactly one edge (root, node), root least.
     parent = e.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("component"))
     return nodes.join(parent, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
@@ -131,13 +120,15 @@ def _small_star(e: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when the two (distinct, checkpointed) edge sets are equal.
+def _all_stars(e: DataFrame) -> bool:
+    """True when every node has at most one smaller neighbour and no such neighbour has one.
 
-    Different sizes settle it from the stored files; only equal sizes need the exact
-    comparison, one job that stops at a first difference.
+    Each edge links a node to a smaller one, so then the smaller ends are the components' least
+    nodes and the work is done. One aggregation decides it.
     """
-    if a.count() != b.count():
-        return False
-    differences = a.exceptAll(b).unionByName(b.exceptAll(a))
-    return differences.limit(1).count() == 0
+    roles = e.select(F.col("v").alias("id"), F.lit(1).alias("child"), F.lit(0).alias("parent"))
+    roles = roles.unionByName(
+        e.select(F.col("u").alias("id"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    )
+    nodes = roles.groupBy("id").agg(F.sum("child").alias("up"), F.max("parent").alias("down"))
+    return nodes.where("up > 1 OR (up = 1 AND down = 1)").limit(1).count() == 0

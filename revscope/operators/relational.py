@@ -139,45 +139,3 @@ def flag_membership(df: DataFrame, column: str, other: DataFrame, other_column:
     )
     joined = df.join(members, df[column] == members["_member"], "left")
     return joined.drop("_member").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def hot_keys(df: DataFrame, key: str, fraction: float) -> list:
-    """Keys holding more than ``fraction`` of the rows of ``df`` (at most 1 / fraction keys).
-
-    Partial counts per task, one shuffle of (key, count) pairs, and a scalar total; only the
-    qualifying keys reach the driver, so what is collected is bounded by the fraction.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
-    if total == 0:
-        return []
-    rows = counts.where(F.col("_n") > F.lit(fraction * total)).select(key).collect()
-    return [r[key] for r in rows]
-
-
-def skew_split_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "left",
-    fraction: float = 0.01,
-    hot: list | None = None,
-) -> DataFrame:
-    """Join a large table to a table with one row per key, splitting off hot keys.
-
-    Keys holding more than ``fraction`` of ``big``'s rows are joined map-side against a
-    broadcast of only their rows of ``small`` (at most 1 / fraction keys, so the broadcast is
-    bounded); all other rows take the ordinary shuffled join. A key holding a third of the
-    rows therefore never lands in one task. ``how`` is 'inner' or 'left'. ``hot`` may pass keys
-    already found (for example on a cheaper source table) instead of searching ``big``.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("skew_split_join supports 'inner' and 'left' joins")
-    if hot is None:
-        hot = hot_keys(big.select(key), key, fraction)
-    if not hot:
-        return big.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    rest = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(rest)

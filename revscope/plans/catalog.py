@@ -387,7 +387,9 @@ def approx_distinct(column: str, lg_config_k: int = 16) -> Column:
     1.04 / 2^(lg_config_k / 2), 0.4% at 16). Its buffer is one object per task rather than
     thousands of register fields, and sketches can be merged across partitions or stored.
     """
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)), F.lit(0))
+    # The sketch skips empty strings, so every value gets a prefix.
+    value = F.concat(F.lit("="), F.col(column).cast("string"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)), F.lit(0))
 
 
 def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:

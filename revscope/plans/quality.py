@@ -187,7 +187,7 @@ def _nested_quality_report(table: DataFrame) -> DataFrame:
 
     def entries(question: str, prefix: str = "") -> Column:
         keep = (F.col("question") == question) & F.col("item").startswith(prefix)
-        name = F.substring(F.col("item"), len(prefix) + 1, 10_000) if prefix else F.col("item")
+        name = F.substr(F.col("item"), F.lit(len(prefix) + 1))
         return F.map_from_entries(
             F.array_compact(F.collect_list(F.when(keep, F.struct(name, F.col("value")))))
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revscope.functions.columns import first_category, present, text_year, vote_counts
 from revscope.functions.literals import decode_categories, first_entry, with_decoded
 from revscope.operators.graph import neighbor_prices
-from revscope.operators.relational import hot_keys, skew_split_join
+from revscope.operators.relational import enrich
 from revscope.operators.profile import corr_matrix, moments
 from revscope.operators.stats import combined_sums, correlation_from_sums, keyed_y_sums
 from revscope.plans import sql_fragments as q
@@ -89,9 +89,7 @@ def category_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"), F.count("overall").alias("k")
     )
     cats = _product_categories(read_products(spark, source_dir), blank_as_null=False)
-    # Hot products are found on the review ids themselves, not by re-aggregating the pairs.
-    hot = hot_keys(reviews.select("asin"), "asin", 0.01)
-    joined = skew_split_join(pairs, cats.select("asin", "category"), "asin", "inner", hot=hot)
+    joined = enrich(pairs, cats.select("asin", "category"), "asin", "inner")
     return joined.groupBy("category").agg(
         F.sum("n").alias("reviews"),
         F.count_distinct("reviewerID").alias("reviewers"),
@@ -146,8 +144,8 @@ GROUP BY c.category
 def enriched_review_table(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Every review with its product's title, present price and first category (blank as NULL).
 
-    The output is as large as the reviews, so products drawing more than 1% of them are
-    joined map-side (see :func:`skew_split_join`) instead of landing in one shuffle task.
+    The output is as large as the reviews; adaptive execution splits the tasks of products that
+    draw many of them.
     """
     cats = distinct_products(products).select(
         "asin",
@@ -155,7 +153,7 @@ def enriched_review_table(reviews: DataFrame, products: DataFrame) -> DataFrame:
         present("price").alias("price"),
         first_category(decode_categories("categories"), blank_as_null=True).alias("category"),
     )
-    joined = skew_split_join(
+    joined = enrich(
         reviews.select("reviewerID", "asin", "overall", "unixReviewTime"), cats, "asin", "left"
     )
     return joined.select(

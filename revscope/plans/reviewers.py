@@ -386,8 +386,11 @@ def ingest_review_table(
         bad.select("reviewerID", "asin", "helpful", "unixReviewTime", "reviewTime"),
         quarantine_path,
     )
-    written = staged.count()
-    counts = {"rows_read": written, "rows_written": written, "rows_quarantined": quarantine.count()}
+    counts = {
+        "rows_read": reviews.count(),
+        "rows_written": staged.count(),
+        "rows_quarantined": quarantine.count(),
+    }
     return staged.select(*TYPED_REVIEW_COLUMNS), counts
 
 

@@ -94,7 +94,7 @@ def drop_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews joined to their product's price, keeping only pairs with both values present."""
     reviews = read_reviews(spark, source_dir).select("reviewerID", "asin", "overall")
     prices = distinct_products(read_products(spark, source_dir)).select("asin", "price")
-    joined = rel.skew_split_join(reviews, prices, "asin", "inner")
+    joined = rel.enrich(reviews, prices, "asin", "inner")
     return rel.drop_missing(joined, ["overall", "price"]).select("asin", "reviewerID", "overall", "price")
 
 
@@ -239,7 +239,7 @@ def join_inner(spark: SparkSession, source_dir: str) -> DataFrame:
     prices = distinct_products(read_products(spark, source_dir)).select(
         "asin", present("price").alias("price")
     )
-    return rel.skew_split_join(reviews, prices, "asin", "inner").select(
+    return rel.enrich(reviews, prices, "asin", "inner").select(
         "asin", "reviewerID", "overall", "price"
     )
 

@@ -7,10 +7,13 @@ them instead, so ``escape='"'`` is set. Ids are declared as text, because infere
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Export ``df`` as CSV with a header, quoting where needed and doubling inner quotes."""
     (
@@ -43,7 +46,7 @@ def read_csv_inferred(
     path: str,
     text_columns: list[str] | None = None,
     long_columns: list[str] | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV with a header and inferred types.
 
@@ -66,16 +69,24 @@ def read_csv_inferred(
 
 
 def read_csv_typed(
-    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    multi_line: bool = False,
+    missing: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Read CSV against ``schema``; fields that do not fit become NULL instead of failing the job.
 
-    Every field is read as text and then converted with ``try_cast``, so a misfit is visible as
+    Fields equal to one of the ``missing`` tokens, such as ``NA``, are NULL. Every field is read as text and then converted with ``try_cast``, so a misfit is visible as
     text that is present but does not convert. Returns ``(rows, misfits)``: the typed rows, and a
     one-row count of rows holding at least one field that did not fit.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = _reader(spark, multi_line).schema(as_text).csv(path)
+    if missing:
+        raw = raw.select(
+            *[F.when(~F.col(c).isin(*missing), F.col(c)).alias(c) for c in raw.columns]
+        )
     typed = []
     misfit_flags = []
     for f in schema.fields:

@@ -23,7 +23,8 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # An empty partitioned table has no file to tell its columns.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_json_report(report: DataFrame, path: str) -> None:

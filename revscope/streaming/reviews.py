@@ -73,7 +73,7 @@ def _typed_schema(spark: SparkSession) -> T.StructType:
 
 
 def run_stream_ingest(
-    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Ingest arriving review files into the typed table; malformed rows also to quarantine."""
     typed_path, quarantine_path = f"{out}/typed", f"{out}/quarantine"
@@ -338,18 +338,17 @@ def run_stream_review_dedup(
     spark: SparkSession,
     source: str,
     out: str,
-    lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Write each distinct review row once. Seen-row state is durable in the checkpoint and is
-    dropped for rows older than the watermark (``lateness`` behind the latest event time)."""
-    events = review_stream(spark, source, max_files_per_trigger).withColumn(
-        "event_time", F.timestamp_seconds("unixReviewTime")
-    )
+    """Write each distinct review row once, in whatever order the files arrive.
+
+    The hash of every row seen stays in the checkpoint for good, as a copy may come at any time;
+    for large streams that state belongs in the RocksDB state store.
+    """
     distinct = (
-        events.withColumn("row_key", row_key(REVIEW_COLUMNS))
-        .withWatermark("event_time", lateness)
-        .dropDuplicates(["row_key", "event_time"])
+        review_stream(spark, source, max_files_per_trigger)
+        .withColumn("row_key", row_key(REVIEW_COLUMNS))
+        .dropDuplicates(["row_key"])
         .select(*REVIEW_COLUMNS)
     )
     _run(

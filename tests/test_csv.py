@@ -21,7 +21,7 @@ def test_inferred_scan_keeps_ids_and_text(spark):
     src = spark.createDataFrame(ODD_REVIEWS, REVIEWS_SCHEMA)
     write_csv(src, path)
     got = read_csv_inferred(spark, path, text_columns=["reviewerID", "asin"],
-                            long_columns=["unixReviewTime"])
+                            long_columns=["unixReviewTime"], multi_line=True)
     assert dict(got.dtypes)["overall"] == "double"
     assert dict(got.dtypes)["unixReviewTime"] == "bigint"
     assert dict(got.dtypes)["asin"] == "string"
@@ -41,3 +41,12 @@ def test_typed_scan_counts_misfits(spark):
     prices = {r.asin: r.price for r in got.collect()}
     assert prices["a"] == 1.5 and prices["b"] is None
     assert misfits.first().rows_not_fitting == 1
+
+
+def test_missing_tokens_are_null(spark):
+    path = tempfile.mkdtemp(prefix="run-csv-")
+    write_csv(spark.createDataFrame([("a", "NA"), ("NA", "2.5")], "name string, price string"), path)
+    rows, misfits = read_csv_typed(
+        spark, path, spark.createDataFrame([], "name string, price double").schema, missing=["NA"])
+    assert sorted(rows.collect(), key=repr) == [("a", None), (None, 2.5)]
+    assert misfits.first()[0] == 0

@@ -111,3 +111,20 @@ def test_no_python_udfs_in_column_functions(spark):
     text = plan.executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
+
+
+def test_literals_of_another_shape_are_null(spark):
+    from revscope.functions.literals import decode_categories, decode_related, decode_sales_rank
+
+    # Made-up malformed literals beside valid ones.
+    rows = [("[['a']] junk", None), ("[[1, 2]]", None), ("['a']", None), ("[[['a']]]", None),
+            ("[['a, ]', \"b's\"], []]", [["a, ]", "b's"], []]), ("[]", [])]
+    df = spark.createDataFrame([(t,) for t, _ in rows], "t string")
+    assert [r[0] for r in df.select(decode_categories("t")).collect()] == [w for _, w in rows]
+    rows = [("{'v': [['a']]}", None), ("{'v': ['a', 'b'], 'w': []}", {"v": ["a", "b"], "w": []}),
+            ("{'v': ['a']} x", None), ("{}", {})]
+    df = spark.createDataFrame([(t,) for t, _ in rows], "t string")
+    assert [r[0] for r in df.select(decode_related("t")).collect()] == [w for _, w in rows]
+    rows = [("{'a': 12, 'b': 3}", {"a": 12, "b": 3}), ("{'a': [1]}", None)]
+    df = spark.createDataFrame([(t,) for t, _ in rows], "t string")
+    assert [r[0] for r in df.select(decode_sales_rank("t")).collect()] == [w for _, w in rows]

@@ -91,3 +91,20 @@ def test_self_links_and_unknown_ids_add_nothing(spark):
     src = make_source(spark, products=rows)
     got = {r.asin: (r.component, r.size) for r in graph.related_components(spark, src).collect()}
     assert got == {"a": ("a", 1), "b": ("b", 2), "c": ("b", 2)}
+
+
+def test_neighbour_prices_with_many_empty_lists(spark):
+    # Made-up catalog: a sixth of the products list nothing, the others list many different ones.
+    from revscope.operators.graph import neighbor_prices
+    from revscope.sources.tables import PRODUCTS_SCHEMA
+
+    rows = []
+    for i in range(240):
+        listed = [] if i % 6 == 0 else [f"p{(i + k) % 240}" for k in (1, 2, 3)]
+        rows.append((f"p{i}", None, None, None, None, None, float(i), str({"also_viewed": listed}), None))
+    got = neighbor_prices(spark.createDataFrame(rows, PRODUCTS_SCHEMA), "also_viewed").collect()
+    assert len(got) == 240
+    assert sum(r.priced for r in got) == 600
+    by_id = {r.asin: r for r in got}
+    assert by_id["p0"].mean_price is None and by_id["p0"].listed == 0
+    assert by_id["p1"].mean_price == 3.0

@@ -1,6 +1,5 @@
 """General relational operators on small hand-made frames (made up for the tests)."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,18 +61,3 @@ def test_dangling_and_membership(spark):
     flags = rel.flag_membership(child, "k", parent, "k", "known").collect()
     assert sorted((r.k or "", r.known) for r in flags) == [
         ("", False), ("a", True), ("z", False), ("z", False)]
-
-
-def test_skew_split_join_matches_plain_join(spark):
-    # One key holds most rows; NULL keys and unmatched keys must survive a left join.
-    big_rows = [("hot", i) for i in range(60)] + [("k1", 1), ("k2", 2), (None, 3), ("zz", 4)]
-    big = spark.createDataFrame(big_rows, "key string, n int")
-    small = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k2", "two")], "key string, t string")
-    for how in ("left", "inner"):
-        split = rel.skew_split_join(big, small, "key", how, fraction=0.2)
-        plain = big.join(small, "key", how)
-        assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
-    plan = rel.skew_split_join(big, small, "key", "left", 0.2)._jdf.queryExecution()
-    assert "BroadcastHashJoin" in plan.executedPlan().toString()
-    assert rel.hot_keys(big, "key", 0.2) == ["hot"]
-    assert math.isclose(len(rel.hot_keys(big, "key", 0.001)), 5)

@@ -111,3 +111,17 @@ def test_compacted_upserts_read_the_same(spark, sf01):
     assert set(got) == set(want.index)
     for asin, (n, mean) in got.items():
         assert n == want.loc[asin, "count"] and abs(mean - want.loc[asin, "mean"]) < 1e-9
+
+
+def test_dedup_of_files_in_reverse_date_order(spark, sf01):
+    folder, _, schema = _landing(sf01, 1)
+    rows = pd.read_parquet(os.path.join(sf01, "reviews.parquet"))
+    rows = rows.sort_values("unixReviewTime", ascending=False).reset_index(drop=True)
+    out = tempfile.mkdtemp(prefix="run-out-")
+    half = len(rows) // 2
+    _drop(folder, rows[:half], schema, 0)
+    streams.run_stream_review_dedup(spark, folder, out)
+    _drop(folder, rows[half:], schema, 1)
+    distinct = streams.run_stream_review_dedup(spark, folder, out)
+    assert distinct.count() == spark.read.parquet(
+        os.path.join(sf01, "reviews.parquet")).distinct().count()
