@@ -5,9 +5,8 @@ the step before kept and returns a DataFrame; all but the last return the docume
 :func:`run` writes every step's result as Parquet and reads it back for the next one, so a lost
 executor costs at most a part of one step.
 
-Documents are told apart by ``doc_id``. Rows that repeat an id are copies of one document, and
-the de-duplication keeps one of them. A row without an id can't be kept apart from others, so
-each step treats all such rows alike.
+Documents are told apart by ``doc_id``. Of rows that repeat an id and its text, exact
+de-duplication keeps one. Rows without an id can't be told apart: what drops one drops them all.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
     """Keep one document of each group with the same text up to white space."""
     kept = _only(docs, exact_dedup.deduplicate(docs).where("kept"))
     repeated = docs.groupBy("doc_id").count().where("count > 1")
-    return kept.dropDuplicates(["doc_id"]) if repeated.limit(1).count() else kept
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated.limit(1).count() else kept
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

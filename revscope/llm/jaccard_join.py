@@ -35,10 +35,11 @@ _FOUND = "text_id long, links long, root long"
 def band_plan(similarity: float, recall: float, most_bands: int = MOST_BANDS) -> tuple[int, int]:
     """(bands, rows): the most selective banding of at most ``most_bands`` bands in which a pair
     at ``similarity`` shares a bucket with a probability of ``recall`` or more."""
+    if similarity >= 1:
+        return 1, 1
     plan = None
     for rows in range(1, 33):
-        missed = 1 - similarity**rows
-        bands = max(1, math.ceil(math.log(1 - recall) / math.log(missed))) if missed else 1
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-(similarity**rows)))
         if bands <= most_bands:
             plan = bands, rows
     if plan is None:

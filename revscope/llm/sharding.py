@@ -146,7 +146,10 @@ def shard(
     total = keyed.agg(F.sum("size")).first()[0] or 0
     even = max(total, 1) / shards
     is_large = F.col("size") > LARGE * even
-    large = keyed.where(is_large).toPandas()  # at most shards / LARGE rows
+    large_rows = keyed.where(is_large).collect()  # at most shards / LARGE of them
+    large = pd.DataFrame(
+        {c: np.array([r[c] for r in large_rows], np.int64) for c in ("key", "size")}
+    )
     large["shard"], filled = _deal_large(large, shards, even)
 
     small = keyed.where(~is_large)
@@ -193,11 +196,13 @@ def shard(
     firsts = {r["shard"]: (r["first"], r["n"]) for r in firsts.collect()}
     first = F.array(*[F.lit(firsts.get(k, (0, 0))[0]).cast("long") for k in range(shards)])
     slots = large.groupby("shard").cumcount()
-    large["slot"] = slots + large["shard"].map(lambda k: firsts.get(k, (0, 0))[1]).astype("int64")
     kept = ["doc_id", "size", "text_crc32", "shard", "slot"]
     types = dict(keyed.dtypes) | {"shard": "int", "slot": "long"}
     dealt = spark.createDataFrame(
-        [tuple(None if pd.isna(v) else v for v in r) for r in large[kept].astype(object).to_numpy()],
+        [
+            (r["doc_id"], r["size"], r["text_crc32"], shard, slot + firsts.get(shard, (0, 0))[1])
+            for r, shard, slot in zip(large_rows, large["shard"].tolist(), slots.tolist())
+        ],
         ", ".join(f"{c} {types[c]}" for c in kept),
     )
     rows = placed.withColumn("slot", F.col("row") - first[F.col("shard")]).select(*kept)
