@@ -26,6 +26,8 @@ SAMPLE_ROWS = 4000
 TABLE_BITS = 15
 #: Overlapping trigrams aren't independent: a text counts as this many of them at most.
 MOST_GRAMS = 100
+#: A text fits no language if its best one explains it so much worse than even odds would.
+LEAST_EVIDENCE = -5.0
 #: Rows that the level above weighs when a host's mix of languages is smoothed.
 PRIOR_WEIGHT = 20.0
 
@@ -86,7 +88,7 @@ def fit_model(
     language_column: str = "lang",
     sample_rows: int = SAMPLE_ROWS,
 ) -> LanguageModel:
-    """Learn from ``sample_rows`` labelled rows, chosen by a hash of their id."""
+    """Learn from about ``sample_rows`` labelled rows, chosen by a hash of their id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,16 +103,11 @@ def fit_model(
                         {"lang": [name] * len(at), "gram": at, "n": n[at]}
                     )
 
-    sample = (
-        labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-        .select(
-            F.col(language_column).alias("lang"),
-            F.col(text_column).alias("text"),
-            F.xxhash64(id_column).alias("draw"),
-        )
-        .orderBy("draw")
-        .limit(sample_rows)
-        .select("lang", "text")
+    usable = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+    share = min(1.0, sample_rows / max(usable.count(), 1))
+    draw = F.pmod(F.xxhash64(id_column), F.lit(1 << 30))
+    sample = usable.where(draw < int(share * (1 << 30))).select(
+        F.col(language_column).alias("lang"), F.col(text_column).alias("text")
     )
     rows = (
         sample.mapInArrow(count, "lang string, gram long, n long")
@@ -176,7 +173,7 @@ def identify(
         for batch in batches:
             evidence, n = model.scores(batch.column(batch.num_columns - 1))
             best = evidence.argmax(axis=1) if len(languages) else np.zeros(len(n), int)
-            known = (n > 0) & (evidence.max(axis=1, initial=0) > 0)
+            known = (n > 0) & (evidence.max(axis=1, initial=-np.inf) > LEAST_EVIDENCE)
             guess = [languages[b] if k else UNKNOWN for b, k in zip(best, known)]
             yield pa.RecordBatch.from_arrays(
                 [
