@@ -3,6 +3,8 @@ title vectors, nearest words and the embedding report."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +90,9 @@ def load_title_model(spark: SparkSession, source_dir: str) -> Word2VecModel | No
     out = job_dir(spark, "title_word2vec_fit", source_dir)
     if not path_exists(spark, f"{out}/vocabulary"):
         fit_and_save_title_model(spark, source_dir)
-    if not path_exists(spark, f"{out}/model"):
+    # A later fit that learned no words leaves an older model beside its empty vocabulary.
+    learned = spark.read.parquet(f"{out}/vocabulary").limit(1).count()
+    if not learned or not path_exists(spark, f"{out}/model"):
         return None
     return Word2VecModel.load(f"{out}/model")
 
@@ -122,23 +126,25 @@ def synonyms_for(spark: SparkSession, source_dir: str, words: list[str], k: int
     return text.nearest_words(vectors, queries, k)
 
 
-def title_embedding_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Vocabulary size and the ten nearest words of three query words, from a fresh fit."""
+def title_embedding_report(
+    spark: SparkSession, source_dir: str, words: Sequence[str] = QUERY_WORDS
+) -> DataFrame:
+    """Vocabulary size and the ten nearest words of each query word, from a fresh fit."""
     products = read_products(spark, source_dir)
     model = text.fit_word2vec(products, min_count=MIN_COUNT)
     vectors = text.word_vectors(model, spark)
-    queries = spark.createDataFrame([(w,) for w in QUERY_WORDS], "query string")
+    queries = spark.createDataFrame([(w,) for w in words], "query string")
     found = text.nearest_words(vectors, queries, 10).collect()  # at most 10 rows per query
     count_total = products.count()
     size_vocabulary = text.vocabulary(products, MIN_COUNT).count()
     lists = []
-    for w in QUERY_WORDS:
+    for w in words:
         rows = sorted((r for r in found if r["query"] == w), key=lambda r: r["rank"])
         lists.append([(r["word"], float(r["similarity"])) for r in rows])
     schema = (
         "count_total bigint, size_vocabulary bigint, "
         + ", ".join(
-            f"word_{i}_synonyms array<struct<word:string,similarity:double>>" for i in range(3)
+            f"word_{i}_synonyms array<struct<word:string,similarity:double>>" for i in range(len(words))
         )
     )
     return spark.createDataFrame([(count_total, size_vocabulary, *lists)], schema)
