@@ -1,9 +1,10 @@
 """Remove passages of several lines that repeat across documents, with DataFrame functions alone.
 
 Texts are cut into lines, at line breaks and after sentences. A rolling hash over the hashes of
-two neighbouring lines decides where a chunk begins, so a repeated passage is cut in the same
-places wherever it stands. Chunks of ``LEAST_LINES`` lines or more whose digest repeats anywhere
-are compared byte by byte, and all but the first copy are removed.
+two neighbouring lines decides which pairs of lines are anchors, and a chunk reaches from one
+anchor to the end of the next. So a repeated passage has the same chunks wherever it stands, and
+they cover it but for a line at either end at times. Chunks whose digest repeats anywhere are
+compared byte by byte, and all but the first copy are removed.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from pyspark.sql import functions as F
 
 from revscope.workspace import cut_lineage, table_path
 
-#: A chunk begins at one line in this many on average.
-CHUNK_LINES = 2
-LEAST_LINES = 2
+#: One pair of lines in this many is no anchor.
+ANCHOR_GAP = 4
 LEAST_CHARS = 40
 #: So many repeated digests are sent to every task; more are joined by a shuffle.
 BROADCAST_DIGESTS = 1_000_000
@@ -24,41 +24,40 @@ _LINE_END = r"(?<=\n)|(?<=[.!?]\x20)"
 
 
 def line_chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, first, n_lines, content) for every chunk of enough lines.
+    """(doc_id, first, n_lines, content) for every chunk of enough characters.
 
     ``documents`` has (doc_id, text). ``content`` is the chunk's lines without the white space at
-    their ends, which may differ between copies.
+    their ends, which may differ between copies. Chunks have two lines or more and overlap by the
+    anchor that they share; a document's start and end count as anchors.
     """
     trimmed = F.transform("lines", lambda line: F.rtrim(line, F.lit(" \n\r\t")))
     lines = documents.select("doc_id", F.split("text", _LINE_END, -1).alias("lines"))
-    lines = lines.select("doc_id", trimmed.alias("lines"))
+    lines = lines.select("doc_id", trimmed.alias("lines")).where(F.size("lines") > 1)
     hashed = lines.select(
         "doc_id", "lines", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes")
     )
-    before = F.concat(
-        F.array(F.lit(0).cast("long")), F.slice("hashes", F.lit(1), F.size("hashes") - 1)
+    rolling = F.zip_with(
+        F.slice("hashes", F.lit(1), F.size("hashes") - 1),
+        F.slice("hashes", F.lit(2), F.size("hashes") - 1),
+        lambda own, after: F.xxhash64(own, after),
     )
-    rolling = F.zip_with("hashes", before, lambda own, last: F.xxhash64(last, own))
-    begins = F.filter(
-        F.transform(
-            rolling, lambda h, at: F.when((at == 0) | (F.pmod(h, F.lit(CHUNK_LINES)) == 0), at)
-        ),
-        lambda at: at.isNotNull(),
+    is_anchor = F.transform(
+        rolling, lambda h, at: F.when((at == 0) | (F.pmod(h, F.lit(ANCHOR_GAP)) != 0), at)
     )
-    # A chunk begins behind the two lines that decided it.
-    behind = F.transform(begins, lambda at: F.when(at == 0, 0).otherwise(at + 1))
-    cut = hashed.select("doc_id", "lines", behind.alias("begins"))
-    ends = F.concat(F.slice("begins", F.lit(2), F.size("begins")), F.array(F.size("lines")))
-    places = F.filter(
-        F.zip_with("begins", ends, lambda a, b: F.struct(a.alias("first"), (b - a).alias("n_lines"))),
-        lambda place: place["n_lines"] >= LEAST_LINES,
+    anchors = F.filter(is_anchor, lambda at: at.isNotNull())
+    cut = hashed.select("doc_id", "lines", anchors.alias("begins"))
+    # The last line of the next anchor, or of the document.
+    ends = F.concat(
+        F.transform(F.slice("begins", F.lit(2), F.size("begins")), lambda at: at + 2),
+        F.array(F.size("lines")),
     )
-    chunks = F.transform(
-        places,
-        lambda p: F.struct(
-            p["first"].alias("first"),
-            p["n_lines"].alias("n_lines"),
-            F.array_join(F.slice("lines", p["first"] + 1, p["n_lines"]), "\n").alias("content"),
+    chunks = F.zip_with(
+        "begins",
+        ends,
+        lambda a, b: F.struct(
+            a.alias("first"),
+            (b - a).alias("n_lines"),
+            F.array_join(F.slice("lines", a + 1, b - a), "\n").alias("content"),
         ),
     )
     return (
@@ -71,21 +70,25 @@ def line_chunks(documents: DataFrame) -> DataFrame:
 def repeated_chunks(documents: DataFrame) -> DataFrame:
     """(doc_id, first, n_lines) of every chunk that an earlier one equals.
 
-    The first copy is the one in the document with the smallest id, and there the first.
+    The first copy is the one in the document with the smallest id, and there the first. As
+    chunks overlap, a line of a first copy may go with another chunk, whose first copy holds it.
     """
     chunks = line_chunks(documents).withColumn("digest", F.xxhash64("content"))
+    places = cut_lineage(chunks.drop("content"))
     often = cut_lineage(
-        chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
+        places.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
     )
     if often.count() <= BROADCAST_DIGESTS:
         often = F.broadcast(often)
-    found = cut_lineage(chunks.join(often, "digest"))
     # Grouping by the content itself is the byte comparison.
-    stays = found.groupBy("digest", "content").agg(
-        F.min(F.struct("doc_id", "first")).alias("stays")
+    stays = (
+        chunks.join(often, "digest")
+        .groupBy("digest", "content")
+        .agg(F.min(F.struct("doc_id", "first")).alias("stays"))
     )
     return (
-        found.join(stays.select("stays.*"), ["doc_id", "first"], "left_anti")
+        places.join(often, "digest")
+        .join(stays.select("stays.*"), ["doc_id", "first"], "left_anti")
         .select("doc_id", "first", "n_lines")
         .distinct()
     )
