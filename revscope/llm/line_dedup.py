@@ -9,7 +9,7 @@ compared byte by byte, and all but the first copy are removed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.workspace import cut_lineage, table_path
@@ -20,46 +20,40 @@ LEAST_CHARS = 40
 #: So many repeated digests are sent to every task; more are joined by a shuffle.
 BROADCAST_DIGESTS = 1_000_000
 #: Splitting here keeps every character, so a text's lines joined together are the text again.
-_LINE_END = r"(?<=\n)|(?<=[.!?]\x20)"
+_LINE_END = r"(?<=[\n\x20])(?:(?<=\n)|(?<=[.!?]\x20))"
+#: The same places, with the white space at the lines' ends, which may differ between copies.
+_LINE_GAP = r"[\x20\t\r\n](?:(?<=[.!?]\x20)|(?<=\n)|[\x20\t\r]*\n)"
 
 
 def line_chunks(documents: DataFrame) -> DataFrame:
     """(doc_id, first, n_lines, content) for every chunk of enough characters.
 
     ``documents`` has (doc_id, text). ``content`` is the chunk's lines without the white space at
-    their ends, which may differ between copies. Chunks have two lines or more and overlap by the
-    anchor that they share; a document's start and end count as anchors.
+    their ends. Chunks have two lines or more and overlap by the anchor that they share; a
+    document's start and end count as anchors.
     """
-    trimmed = F.transform("lines", lambda line: F.rtrim(line, F.lit(" \n\r\t")))
-    lines = documents.select("doc_id", F.split("text", _LINE_END, -1).alias("lines"))
-    lines = lines.select("doc_id", trimmed.alias("lines")).where(F.size("lines") > 1)
-    hashed = lines.select(
-        "doc_id", "lines", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes")
-    )
-    rolling = F.zip_with(
-        F.slice("hashes", F.lit(1), F.size("hashes") - 1),
-        F.slice("hashes", F.lit(2), F.size("hashes") - 1),
-        lambda own, after: F.xxhash64(own, after),
-    )
-    is_anchor = F.transform(
-        rolling, lambda h, at: F.when((at == 0) | (F.pmod(h, F.lit(ANCHOR_GAP)) != 0), at)
-    )
-    anchors = F.filter(is_anchor, lambda at: at.isNotNull())
-    cut = hashed.select("doc_id", "lines", anchors.alias("begins"))
-    # The last line of the next anchor, or of the document.
-    ends = F.concat(
-        F.transform(F.slice("begins", F.lit(2), F.size("begins")), lambda at: at + 2),
-        F.array(F.size("lines")),
-    )
-    chunks = F.zip_with(
-        "begins",
-        ends,
-        lambda a, b: F.struct(
-            a.alias("first"),
-            (b - a).alias("n_lines"),
-            F.array_join(F.slice("lines", a + 1, b - a), "\n").alias("content"),
-        ),
+    text = F.rtrim("text", F.lit(" \t\r"))
+    lines = documents.select("doc_id", F.split(text, _LINE_GAP, -1).alias("lines"))
+    hashed = lines.where(F.size("lines") > 1).select(
+        "doc_id", "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")
     )
+
+    def is_anchor(at: Column) -> Column:
+        rolling = F.xxhash64(F.get("hashes", at), F.get("hashes", at + 1))
+        return (at == 0) | (F.pmod(rolling, F.lit(ANCHOR_GAP)) != 0)
+
+    pairs = F.sequence(F.lit(0), F.size("lines") - 2)
+    cut = hashed.select("doc_id", "lines", F.filter(pairs, is_anchor).alias("anchors"))
+
+    def chunk(first: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("anchors", number + 1) + 2, F.size("lines"))
+        return F.struct(
+            first.alias("first"),
+            (end - first).alias("n_lines"),
+            F.array_join(F.slice("lines", first + 1, end - first), "\n").alias("content"),
+        )
+
+    chunks = F.transform("anchors", chunk)
     return (
         cut.select("doc_id", F.explode(chunks).alias("chunk"))
         .select("doc_id", "chunk.*")
