@@ -2,28 +2,28 @@
 
 Counting is a plain aggregation over exploded tokens. Word2Vec training and the fitted
 vocabulary live where ``pyspark.ml`` keeps them (the vocabulary on the driver), so their size
-grows with the number of distinct frequent words, not with rows. Nearest-word search broadcasts
-that same vocabulary matrix -- after checking its size -- and scores query words in Arrow
-batches with NumPy, one partition of queries per task, so no (query, word) pair table is built.
+grows with the number of distinct frequent words, not with rows. Nearest-word search scores
+blocks of query words against blocks of the vocabulary, each pair of blocks in a task of its own;
+every block keeps its nearest words only, and those are merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revscope.functions.columns import title_tokens
 
 VECTOR_SIZE = 16
-# Largest vocabulary whose vector matrix is broadcast for nearest-word search (~256 MB).
-MAX_BROADCAST_WORDS = 2_000_000
+# Titles that one task trains on; small catalogs are still split over MIN_TRAINING_TASKS.
+TITLES_PER_TASK = 1_000_000
+MIN_TRAINING_TASKS = 4
+# Words in a block of nearest-word search.
+BLOCK_WORDS = 5_000
 
 
 def tokenized(products: DataFrame) -> DataFrame:
@@ -68,11 +68,16 @@ def fit_word2vec(
     window: int = 5,
     min_count: int = 100,
     seed: int = 102,
-    partitions: int = 4,
+    partitions: int | None = None,
 ) -> Word2VecModel | None:
-    """Skip-gram Word2Vec on title tokens; ``None`` when no token reaches ``min_count``."""
+    """Skip-gram Word2Vec on title tokens; ``None`` when no token reaches ``min_count``.
+
+    Unless ``partitions`` is given, the number of training tasks grows with the catalog.
+    """
     if vocabulary(products, min_count).limit(1).count() == 0:
         return None
+    if partitions is None:
+        partitions = max(MIN_TRAINING_TASKS, -(-products.count() // TITLES_PER_TASK))
     w2v = Word2Vec(
         vectorSize=vector_size,
         windowSize=window,
@@ -103,63 +108,75 @@ def embed_titles(model: Word2VecModel | None, products: DataFrame) -> DataFrame:
     return out.select("asin", vector_to_array("v").alias("title_vector"))
 
 
-_SYNONYM_SCHEMA = T.StructType(
-    [
-        T.StructField("query", T.StringType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("similarity", T.DoubleType()),
-    ]
-)
-
-
-def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def _score_blocks(k: int):
+    """The ``k`` nearest words in one vocabulary block for each query word of one block."""
+
+    def unit_vectors(rows: pd.DataFrame) -> np.ndarray:
+        matrix = np.array(rows["vector"].tolist(), np.float64)
+        norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+        return np.divide(matrix, norms, out=np.zeros_like(matrix), where=norms > 0)
+
+    def score(queries: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(queries) and len(words):
+            words = words.sort_values("word", ignore_index=True)
+            names, vectors = words["word"].to_numpy(), unit_vectors(words).T.copy()
+            for query, vector in zip(queries["query"], unit_vectors(queries)):
+                # Summed in a fixed order, so equal vectors tie in whatever blocks they are.
+                similarity = np.zeros(len(names))
+                for weight, values in zip(vector, vectors):
+                    similarity += weight * values
+                similarity[names == query] = -np.inf
+                n = min(k, len(names))
+                least = np.partition(similarity, len(names) - n)[len(names) - n]
+                near = np.flatnonzero((similarity >= least) & (similarity > -np.inf))
+                near = near[np.argsort(-similarity[near], kind="stable")][:k]
+                found += [(query, names[j], similarity[j]) for j in near]
+        return pd.DataFrame(found, columns=["query", "word", "similarity"])
+
+    return score
+
+
+def nearest_words(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """(query, rank, word, similarity): the k vocabulary words most similar to each query word.
 
     Similarity is the cosine of the two vectors; ties are broken by word in code-point order;
     the query word itself is excluded. Queries are lower-cased and de-duplicated; a query not
     in the vocabulary yields no rows.
     """
-    spark = vectors.sparkSession
-    n_words = vectors.count()
-    if n_words > MAX_BROADCAST_WORDS:
-        raise ValueError(
-            f"vocabulary of {n_words} words exceeds the broadcast bound {MAX_BROADCAST_WORDS}; "
-            "raise min_count"
-        )
-    local = vectors.collect()  # bounded: n_words rows, checked above
-    words = [r["word"] for r in local]
-    order = np.argsort(np.array(words, dtype=object), kind="stable")
-    words = [words[i] for i in order]
-    mat = np.array([local[i]["vector"] for i in order], dtype=np.float64).reshape(
-        len(words), VECTOR_SIZE if not local else len(local[0]["vector"])
+    vocabulary_rows = vectors.select("word", "vector")
+    asked = queries.select(F.lower("query").alias("word")).distinct().join(vocabulary_rows, "word")
+
+    def blocks_of(rows: DataFrame) -> int:
+        return max(1, -(-rows.count() // block_words))
+
+    def block(n: int) -> Column:
+        return F.pmod(F.xxhash64("word"), F.lit(n))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    n_asked, n_words = blocks_of(asked), blocks_of(vocabulary_rows)
+    pair = ["query_block", "word_block"]
+    left = asked.select(
+        F.col("word").alias("query"),
+        F.col("vector").alias("vector"),
+        block(n_asked).alias("query_block"),
+        every(n_words).alias("word_block"),
+    )
+    right = vocabulary_rows.withColumn("word_block", block(n_words)).withColumn(
+        "query_block", every(n_asked)
+    )
+    near = (
+        left.groupBy(*pair)
+        .cogroup(right.groupBy(*pair))
+        .applyInPandas(_score_blocks(k), "query string, word string, similarity double")
+    )
+    order = Window.partitionBy("query").orderBy(F.desc("similarity"), "word")
+    return (
+        near.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("query", "rank", "word", "similarity")
     )
-    norms = np.linalg.norm(mat, axis=1)
-    unit = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
-    shared = spark.sparkContext.broadcast((words, unit))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocab, u = shared.value
-        index = {w: i for i, w in enumerate(vocab)}
-        for batch in batches:
-            out = []
-            for qword in batch["query"]:
-                i = index.get(qword)
-                if i is None:
-                    continue
-                kk = min(k, len(vocab) - 1)
-                if kk <= 0:
-                    continue
-                sims = u @ u[i]
-                sims[i] = -np.inf
-                # Candidates: everything tied with or above the kk-th best similarity; then sort
-                # by falling similarity and by word (the vocabulary is in word order).
-                part = np.argpartition(-sims, kk - 1)[:kk]
-                cand = np.nonzero(sims >= sims[part].min())[0]
-                take = cand[np.lexsort((cand, -sims[cand]))][:kk]
-                for rank, j in enumerate(take, start=1):
-                    out.append((qword, rank, vocab[j], float(sims[j])))
-            yield pd.DataFrame(out, columns=["query", "rank", "word", "similarity"])
-
-    q = queries.select(F.lower(F.col("query")).alias("query")).where(F.col("query").isNotNull())
-    return q.distinct().mapInPandas(score, _SYNONYM_SCHEMA)

@@ -107,6 +107,26 @@ def stream_ingest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 SNAPSHOT = "upto"
+#: Batches in the change log that are read one by one before a new snapshot is written.
+COMPACT_BATCHES = 50
+
+
+def _latest_snapshot(
+    spark: SparkSession, out: str, schema: T.StructType
+) -> tuple[DataFrame | None, int]:
+    """The newest snapshot and the last batch that it holds; (None, -1) before the first.
+
+    A snapshot whose write was cut short has no success mark and is passed over.
+    """
+    if not path_exists(spark, f"{out}/snapshots"):
+        return None, -1
+    full = T.StructType([*schema.fields, T.StructField(SNAPSHOT, T.LongType())])
+    snapshots = spark.read.schema(full).parquet(f"{out}/snapshots")
+    batches = [r[0] for r in snapshots.select(SNAPSHOT).distinct().collect()]  # one a snapshot
+    for upto in sorted(batches, reverse=True):
+        if path_exists(spark, f"{out}/snapshots/{SNAPSHOT}={upto}/_SUCCESS"):
+            return snapshots.where(F.col(SNAPSHOT) == upto), upto
+    return None, -1
 
 
 def current_table(
@@ -114,17 +134,10 @@ def current_table(
 ) -> DataFrame:
     """The current upserted table: the latest snapshot plus the changes written after it."""
     changes = _read_batches(spark, f"{out}/changes", schema)
-    snapshots_path = f"{out}/snapshots"
-    if not path_exists(spark, snapshots_path):
+    snapshot, upto = _latest_snapshot(spark, out, schema)
+    if snapshot is None:
         return latest_per_key(changes, key, columns)
-    full = T.StructType(list(schema.fields) + [T.StructField(SNAPSHOT, T.LongType())])
-    snapshots = spark.read.schema(full).parquet(snapshots_path)
-    upto = snapshots.agg(F.max(SNAPSHOT)).first()[0]
-    if upto is None:
-        return latest_per_key(changes, key, columns)
-    base = snapshots.where(F.col(SNAPSHOT) == upto).select(
-        key, *columns, F.lit(upto).cast("long").alias(BATCH)
-    )
+    base = snapshot.select(key, *columns, F.lit(upto).cast("long").alias(BATCH))
     later = changes.where(F.col(BATCH) > upto)
     return latest_per_key(base.unionByName(later), key, columns)
 
@@ -150,7 +163,10 @@ def _run_upserts(
     spark: SparkSession, aggregated: DataFrame, key: str, columns: list[str], out: str
 ) -> DataFrame:
     """Run a streaming aggregation in update mode and append each batch's changed keys to a
-    change log; return the current table (latest row per key)."""
+    change log; return the current table (latest row per key).
+
+    A snapshot is written whenever ``COMPACT_BATCHES`` batches came after the last one.
+    """
     changes_path = f"{out}/changes"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -161,6 +177,9 @@ def _run_upserts(
         f"{out}/checkpoint",
     )
     schema = aggregated.select(key, *columns).schema
+    latest = _read_batches(spark, changes_path, schema).agg(F.max(BATCH)).first()[0]
+    if latest is not None and latest - _latest_snapshot(spark, out, schema)[1] >= COMPACT_BATCHES:
+        compact_upserts(spark, out, key, columns, schema)
     return current_table(spark, out, key, columns, schema)
 
 

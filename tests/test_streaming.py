@@ -113,6 +113,18 @@ def test_compacted_upserts_read_the_same(spark, sf01):
         assert n == want.loc[asin, "count"] and abs(mean - want.loc[asin, "mean"]) < 1e-9
 
 
+def test_long_change_logs_are_compacted(spark, sf01, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_BATCHES", 2)
+    folder, chunks, schema = _landing(sf01, 3)
+    out = tempfile.mkdtemp(prefix="run-out-")
+    for number, chunk in enumerate(chunks):
+        _drop(folder, chunk, schema, number)
+        table = streams.run_stream_product_ratings(spark, folder, out)
+    assert [d for d in os.listdir(f"{out}/snapshots") if "=" in d] == ["upto=1"]
+    raw = pd.read_parquet(os.path.join(sf01, "reviews.parquet"))
+    assert {r.asin: r.countRating for r in table.collect()} == raw.groupby("asin").size().to_dict()
+
+
 def test_dedup_of_files_in_reverse_date_order(spark, sf01):
     folder, _, schema = _landing(sf01, 1)
     rows = pd.read_parquet(os.path.join(sf01, "reviews.parquet"))

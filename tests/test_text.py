@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from revscope.operators import text as text_ops
 from revscope.plans import text
@@ -49,13 +50,14 @@ def test_word2vec_fit_laws_and_saved_model_reuse(spark, sf01):
         assert np.allclose(r.title_vector, want, atol=1e-6)
 
 
-def test_nearest_words_brute_force(spark):
+@pytest.mark.parametrize("block_words", [5000, 7, 1])
+def test_nearest_words_brute_force(spark, block_words):
     rng = np.random.default_rng(7)
     words = [f"w{i}" for i in range(30)] + ["tie_a", "tie_b"]
     vecs = rng.normal(size=(30, 4)).tolist() + [[1.0, 0.0, 0.0, 0.0], [2.0, 0.0, 0.0, 0.0]]
     vectors = spark.createDataFrame(list(zip(words, vecs)), "word string, vector array<double>")
     queries = spark.createDataFrame([("W3",), ("tie_a",), ("nope",), ("w3",)], "query string")
-    got = text_ops.nearest_words(vectors, queries, 10).collect()
+    got = text_ops.nearest_words(vectors, queries, 10, block_words).collect()
     m = np.array(vecs)
     unit = m / np.linalg.norm(m, axis=1)[:, None]
     for q in ("w3", "tie_a"):
