@@ -163,11 +163,13 @@ def quality_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("value"))
     )
 
-    dangling_reviews = dangling_review_ids(reviews, products).limit(1)
+    with_id = reviews.where(F.col("asin").isNotNull())  # a missing id names no product
+    dangling_reviews = dangling_review_ids(with_id, products).limit(1)
     q5 = dangling_reviews.agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("dangling_reviews").alias("item"), "value"
     )
-    dangling_related = dangling_related_ids(products).limit(1)
+    listed = all_related_ids(products).select(F.col("target").alias("asin")).distinct()
+    dangling_related = listed.join(_catalog_ids(products), "asin", "left_anti").limit(1)
     q6 = dangling_related.agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("dangling_related").alias("item"), "value"
     )
@@ -207,17 +209,24 @@ def _nested_quality_report(table: DataFrame) -> DataFrame:
     )
 
 
+def save_quality_report(reviews: DataFrame, products: DataFrame, output_path: str) -> DataFrame:
+    """Write the report's rows and its nested JSON form below ``output_path``; returns the rows."""
+    table = write_table(quality_rows(reviews, products), f"{output_path}/rows")
+    write_json_report(_nested_quality_report(table), f"{output_path}/report")
+    return table
+
+
 def run_quality_report(
     spark: SparkSession, reviews_path: str, products_path: str, output_path: str
 ) -> DataFrame:
     """Entry point taking both table locations: writes the rows and the nested JSON report."""
     from revscope.sources.tables import PRODUCTS_SCHEMA, REVIEWS_SCHEMA
 
-    reviews = spark.read.schema(REVIEWS_SCHEMA).parquet(reviews_path)
-    products = spark.read.schema(PRODUCTS_SCHEMA).parquet(products_path)
-    table = write_table(quality_rows(reviews, products), f"{output_path}/rows")
-    write_json_report(_nested_quality_report(table), f"{output_path}/report")
-    return table
+    return save_quality_report(
+        spark.read.schema(REVIEWS_SCHEMA).parquet(reviews_path),
+        spark.read.schema(PRODUCTS_SCHEMA).parquet(products_path),
+        output_path,
+    )
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -97,21 +97,28 @@ def _nested_reviewer_report(spark: SparkSession, rows) -> DataFrame:
     return spark.range(1).select(*fields)
 
 
-def run_reviewer_report(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
-    """Entry point: profile the reviews at ``reviews_path`` and write the JSON report.
+def save_reviewer_report(reviews: DataFrame, output_path: str) -> DataFrame:
+    """Profile ``reviews`` and write the JSON report; returns one row per measure.
 
     The five-row summary is collected (it has one row per measure) and written as one JSON
     object ``{measure: {count, mean, std, min, 25%, 50%, 75%, max}}``, replacing earlier output.
     """
-    from revscope.sources.tables import REVIEWS_SCHEMA
-
-    reviews = spark.read.schema(REVIEWS_SCHEMA).parquet(reviews_path)
+    spark = reviews.sparkSession
     summary = reviewer_summary(reviews)
     rows = summary.collect()
     write_json_report(_nested_reviewer_report(spark, rows), output_path)
     return spark.createDataFrame(rows, summary.schema)
 
 
+def run_reviewer_report(spark: SparkSession, reviews_path: str, output_path: str) -> DataFrame:
+    """Entry point: profile the reviews at ``reviews_path`` and write the JSON report."""
+    from revscope.sources.tables import REVIEWS_SCHEMA
+
+    return save_reviewer_report(
+        spark.read.schema(REVIEWS_SCHEMA).parquet(reviews_path), output_path
+    )
+
+
 def reviewer_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviewer activity summary, rounded to two decimals, also written as a JSON report."""
     from revscope.workspace import table_path
