@@ -309,16 +309,19 @@ def price_fill_values(products: DataFrame) -> tuple[float | None, float | None]:
     return row["mean"], row["median"]
 
 
-def imputed_products(products: DataFrame, mean: float | None, median: float | None) -> DataFrame:
-    """Prices filled by mean and by median, titles filled with 'unknown'."""
+def imputed_columns(mean: float | None, median: float | None) -> list[Column]:
+    """The price filled by mean and by median, and the title filled with 'unknown'."""
     p = present("price")
-    return products.select(
-        "asin",
-        p.alias("price"),
+    return [
         F.coalesce(p, F.lit(mean).cast("double")).alias("meanImputedPrice"),
         F.coalesce(p, F.lit(median).cast("double")).alias("medianImputedPrice"),
         F.coalesce(F.col("title"), F.lit("unknown")).alias("unknownImputedTitle"),
-    )
+    ]
+
+
+def imputed_products(products: DataFrame, mean: float | None, median: float | None) -> DataFrame:
+    """Every product's price with the columns of :func:`imputed_columns`."""
+    return products.select("asin", present("price").alias("price"), *imputed_columns(mean, median))
 
 
 def imputation_report(spark: SparkSession, source_dir: str) -> DataFrame:

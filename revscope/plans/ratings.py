@@ -18,7 +18,7 @@ from revscope.operators.relational import enrich
 from revscope.operators.profile import corr_matrix, moments
 from revscope.operators.stats import combined_sums, correlation_from_sums, keyed_y_sums
 from revscope.plans import sql_fragments as q
-from revscope.plans.catalog import imputed_products, lookup_products, price_fill_values
+from revscope.plans.catalog import imputed_columns, lookup_products, price_fill_values
 from revscope.sources.sinks import write_table
 from revscope.sources.tables import distinct_products, read_products, read_reviews
 from revscope.workspace import job_dir
@@ -304,17 +304,11 @@ def product_feature_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
         first_category(decode_categories("categories"), blank_as_null=True).alias("category"),
         rank["key"].alias("bestSalesCategory"),
         rank["value"].alias("bestSalesRank"),
-        "price",
-        "title",
-    )
-    filled = imputed_products(base, mean, median).select(
-        "asin", "meanImputedPrice", "medianImputedPrice", "unknownImputedTitle"
+        *imputed_columns(mean, median),
     )
     return (
-        base.select("asin", "category", "bestSalesCategory", "bestSalesRank")
-        .join(ratings, "asin", "left")
+        base.join(ratings, "asin", "left")
         .join(also_viewed, "asin", "left")
-        .join(filled, "asin", "left")
         .select(
             "asin",
             "meanRating",
