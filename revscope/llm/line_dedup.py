@@ -2,8 +2,8 @@
 
 Texts are cut into lines, at line breaks and after sentences. A rolling hash over the hashes of
 two neighbouring lines decides which pairs of lines are anchors, and a chunk reaches from one
-anchor to the end of the next. So a repeated passage has the same chunks wherever it stands, and
-they cover it but for a line at either end at times. Chunks whose digest repeats anywhere are
+anchor to the first line of the next. So a repeated passage has the same chunks wherever it
+stands, and they cover it but for a line at either end at times. Chunks whose digest repeats anywhere are
 compared byte by byte, and all but the first copy are removed.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from revscope.workspace import cut_lineage, table_path
 
 #: One pair of lines in this many is no anchor.
-ANCHOR_GAP = 4
+ANCHOR_GAP = 16
 LEAST_CHARS = 40
 #: So many repeated digests are sent to every task; more are joined by a shuffle.
 BROADCAST_DIGESTS = 1_000_000
@@ -29,8 +29,8 @@ def line_chunks(documents: DataFrame) -> DataFrame:
     """(doc_id, first, n_lines, content) for every chunk of enough characters.
 
     ``documents`` has (doc_id, text). ``content`` is the chunk's lines without the white space at
-    their ends. Chunks have two lines or more and overlap by the anchor that they share; a
-    document's start and end count as anchors.
+    their ends. Chunks have two lines or more and overlap by the line that they share; a document's
+    start and end count as anchors.
     """
     text = F.rtrim("text", F.lit(" \t\r"))
     lines = documents.select("doc_id", F.split(text, _LINE_GAP, -1).alias("lines"))
@@ -46,7 +46,7 @@ def line_chunks(documents: DataFrame) -> DataFrame:
     cut = hashed.select("doc_id", "lines", F.filter(pairs, is_anchor).alias("anchors"))
 
     def chunk(first: Column, number: Column) -> Column:
-        end = F.coalesce(F.get("anchors", number + 1) + 2, F.size("lines"))
+        end = F.coalesce(F.get("anchors", number + 1) + 1, F.size("lines"))
         return F.struct(
             first.alias("first"),
             (end - first).alias("n_lines"),
