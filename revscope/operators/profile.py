@@ -77,23 +77,27 @@ def describe(
     return long
 
 
-def null_percent(df: DataFrame, prefix: str = "", nan_is_missing: bool = True) -> DataFrame:
-    """Percentage of missing values per column, as rows ``(item, value)``.
+def missing_percents(df: DataFrame, nan_is_missing: bool = True) -> dict[str, Column]:
+    """For each column, the aggregate that gives its percentage of missing values.
 
     NaN counts as missing in floating-point columns; empty text does not.
     """
-    exprs = []
+    found = {}
     for f in df.schema.fields:
         missing = F.col(f.name).isNull()
         if nan_is_missing and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             missing = missing | F.isnan(f.name)
-        exprs.append(
-            F.struct(
-                F.lit(prefix + f.name).alias("item"),
-                (F.lit(100.0) * F.avg(missing.cast("double"))).alias("value"),
-            )
-        )
-    return df.agg(F.array(*exprs).alias("a")).select(F.inline("a"))
+        found[f.name] = F.lit(100.0) * F.avg(missing.cast("double"))
+    return found
+
+
+def null_percent(df: DataFrame, prefix: str = "", nan_is_missing: bool = True) -> DataFrame:
+    """Percentage of missing values per column, as rows ``(item, value)``."""
+    rows = [
+        F.struct(F.lit(prefix + name).alias("item"), value.alias("value"))
+        for name, value in missing_percents(df, nan_is_missing).items()
+    ]
+    return df.agg(F.array(*rows).alias("a")).select(F.inline("a"))
 
 
 def pearson(x: Column, y: Column) -> Column:

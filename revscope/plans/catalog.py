@@ -58,26 +58,30 @@ def ingest_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed
 
 
-def catalog_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+def catalog_summary(products: DataFrame) -> DataFrame:
     """Catalog size (rows as given) and mean of present prices."""
-    return read_products(spark, source_dir).agg(
+    return products.agg(
         F.count(F.lit(1)).alias("count_total"), F.avg(present("price")).alias("mean_price")
     )
 
 
+def catalog_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`catalog_summary` of the stored catalog."""
+    return catalog_summary(read_products(spark, source_dir))
+
+
 CATALOG_OVERVIEW_SQL = f"""
 SELECT count(*) AS count_total, avg({q.present()}) AS mean_price FROM products
 """
 
 
-def category_rank_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_rank_summary(products: DataFrame) -> DataFrame:
     """Summary of first categories and sales-rank entries over product rows.
 
     Each row yields one row per sales-rank entry (one row of NULLs when there is none), all with
     the row's first category (blank as NULL).
     """
-    products = with_decoded(read_products(spark, source_dir), {"salesRank": "rank_map"})
-    rows = products.select(
+    rows = with_decoded(products, {"salesRank": "rank_map"}).select(
         first_category(decode_categories("categories"), blank_as_null=True).alias("category"),
         F.explode_outer("rank_map").alias("bestSalesCategory", "bestSalesRank"),
     )
@@ -92,6 +96,11 @@ def category_rank_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def category_rank_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`category_rank_summary` of the stored catalog."""
+    return category_rank_summary(read_products(spark, source_dir))
+
+
 _RANK_ROWS_SQL = f"""
 WITH p AS (SELECT {q.first_category(blank_as_null=True)} AS category,
                   {q.sales_rank_keys()} AS ks, {q.sales_rank_values()} AS vs FROM products),
@@ -324,13 +333,17 @@ def imputed_products(products: DataFrame, mean: float | None, median: float | No
     return products.select("asin", present("price").alias("price"), *imputed_columns(mean, median))
 
 
-def imputation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def imputation_summary(products: DataFrame) -> DataFrame:
     """Moments of the mean- and median-filled prices, and titles equal to 'unknown' after filling."""
-    products = read_products(spark, source_dir)
     mean, median = price_fill_values(products)
     return imputed_products(products, mean, median).agg(*_imputation_aggs())
 
 
+def imputation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`imputation_summary` of the stored catalog."""
+    return imputation_summary(read_products(spark, source_dir))
+
+
 def _imputation_aggs() -> list[Column]:
     aggs: list[Column] = [F.count(F.lit(1)).alias("count_total")]
     for c in ["meanImputedPrice", "medianImputedPrice"]:

@@ -57,10 +57,15 @@ def category_pca_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def category_encoding_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count and mean one-hot and PCA vectors of the prepared categories."""
-    prepared = _prepared(spark, source_dir)
+def category_encoding_summary(products: DataFrame) -> DataFrame:
+    """Row count and mean one-hot and PCA vectors of the products' first categories."""
+    prepared = encoding.prepared_categories(products).select("asin", "category")
     model = encoding.fit_category_pipeline(prepared, k=PCA_K)
     return encoding.mean_vectors(encoding.encode_categories(model, prepared)).select(
         "count_total", "meanVector_categoryOneHot", "meanVector_categoryPCA"
     )
+
+
+def category_encoding_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`category_encoding_summary` of the stored catalog."""
+    return category_encoding_summary(read_products(spark, source_dir))

@@ -27,9 +27,8 @@ def neighbor_price_by_relation(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-def also_viewed_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def also_viewed_summary(products: DataFrame) -> DataFrame:
     """Moments over product rows of the also-viewed count and mean neighbour price."""
-    products = read_products(spark, source_dir)
     stats = graph.neighbor_prices(distinct_products(products), "also_viewed").select(
         "asin",
         F.col("mean_price").alias("meanPriceAlsoViewed"),
@@ -39,6 +38,11 @@ def also_viewed_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return moments(per_row, ["meanPriceAlsoViewed", "countAlsoViewed"])
 
 
+def also_viewed_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`also_viewed_summary` of the stored catalog."""
+    return also_viewed_summary(read_products(spark, source_dir))
+
+
 _AV_SQL = f"""
 WITH d AS (SELECT DISTINCT ON (asin) * FROM products),
 prices AS (SELECT asin, {q.present()} AS price FROM d),

@@ -17,17 +17,27 @@ SEED = 102
 N_FEATURES = 8
 
 
+def _prepared(examples: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(examples.sparkSession)  # forest training checkpoints its node-id cache
+    return models.with_vectors(examples)
+
+
 def _examples(spark: SparkSession, source_dir: str, split: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)  # forest training checkpoints its node-id cache
-    return models.with_vectors(read_features(spark, source_dir, split))
+    return _prepared(read_features(spark, source_dir, split))
+
+
+def rating_model_summary(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Test RMSE of a depth-5, 20-tree forest trained on all training examples.
+
+    Both tables have (example_id, features, overall).
+    """
+    model = models.forest(max_depth=5, seed=SEED).fit(_prepared(train))
+    return model.transform(_prepared(test)).agg(models.rmse().alias("test_rmse"))
 
 
 def rating_model_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Test RMSE of a depth-5, 20-tree forest trained on all training examples."""
-    train = _examples(spark, source_dir, "train")
-    test = _examples(spark, source_dir, "test")
-    model = models.forest(max_depth=5, seed=SEED).fit(train)
-    return model.transform(test).agg(models.rmse().alias("test_rmse"))
+    """:func:`rating_model_summary` of the stored examples."""
+    return rating_model_summary(*(read_features(spark, source_dir, s) for s in ("train", "test")))
 
 
 def rating_forest_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,24 +58,31 @@ def train_valid_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.keyed_split(examples, "example_id", 0.75, SEED).select("example_id", "fold")
 
 
-def model_selection_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def model_selection_summary(train: DataFrame, test: DataFrame) -> DataFrame:
     """Validation RMSE per depth, and the test RMSE of the depth with the least of them.
 
     The split train and validation parts are persisted while the four forests are fitted and
-    scored, then released.
+    scored, then released. Both tables have (example_id, features, overall).
     """
-    examples = models.keyed_split(_examples(spark, source_dir, "train"), "example_id", 0.75, SEED)
-    train = examples.where(F.col("fold") == "train").persist()
+    examples = models.keyed_split(_prepared(train), "example_id", 0.75, SEED)
+    fitted = examples.where(F.col("fold") == "train").persist()
     valid = examples.where(F.col("fold") == "valid").persist()
     try:
-        scores, _, best_model = models.select_depth(train, valid, DEPTHS, SEED)
+        scores, _, best_model = models.select_depth(fitted, valid, DEPTHS, SEED)
     finally:
-        train.unpersist()
+        fitted.unpersist()
         valid.unpersist()
-    test_rmse = models.score_rmse(best_model, _examples(spark, source_dir, "test"))
+    test_rmse = models.score_rmse(best_model, _prepared(test))
     row = [scores[d] for d in DEPTHS] + [test_rmse]
     cols = ", ".join(f"valid_rmse_depth_{d} double" for d in DEPTHS) + ", test_rmse double"
-    return spark.createDataFrame([tuple(row)], cols)
+    return train.sparkSession.createDataFrame([tuple(row)], cols)
+
+
+def model_selection_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`model_selection_summary` of the stored examples."""
+    return model_selection_summary(
+        *(read_features(spark, source_dir, s) for s in ("train", "test"))
+    )
 
 
 def baseline_rmse(spark: SparkSession, source_dir: str) -> DataFrame:

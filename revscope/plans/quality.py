@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revscope.functions.columns import first_category, present, round_half_even
 from revscope.functions.literals import decode_categories
 from revscope.operators.graph import all_related_ids
-from revscope.operators.profile import null_percent
+from revscope.operators.profile import missing_percents
 from revscope.operators.stats import combined_sums, correlation_from_sums, keyed_y_sums
 from revscope.plans import sql_fragments as q
 from revscope.sources.sinks import write_json_report, write_table
@@ -105,11 +105,17 @@ FROM ids
 """
 
 
-def _rows(question: str, items: DataFrame, value: Column | str = "value") -> DataFrame:
-    v = F.col(value) if isinstance(value, str) else value
-    return items.select(
-        F.lit(question).alias("question"), F.col("item"), v.cast("double").alias("value")
-    )
+def _answers(table: DataFrame, values: dict[tuple[str, str], Column]) -> DataFrame:
+    """(question, item, value) rows of aggregates that are all taken in one pass over ``table``."""
+    rows = [
+        F.struct(
+            F.lit(question).alias("question"),
+            F.lit(item).alias("item"),
+            value.cast("double").alias("value"),
+        )
+        for (question, item), value in values.items()
+    ]
+    return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def quality_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -120,67 +126,67 @@ def quality_rows(reviews: DataFrame, products: DataFrame) -> DataFrame:
     first category ('' kept); q5 and q6 flags for dangling review and related ids. q1-q3 are
     rounded to two decimals, ties to even.
     """
-    q1 = null_percent(reviews, "reviews.").unionByName(null_percent(products, "products."))
 
-    per_asin = reviews.groupBy("asin").agg(*keyed_y_sums("overall"))
-    prices = distinct_products(products).select("asin", present("price").alias("price"))
-    joined = per_asin.join(prices.where(F.col("price").isNotNull()), "asin", "inner")
-    q2 = joined.agg(*combined_sums("price")).select(
-        F.lit("price_overall").alias("item"), correlation_from_sums().alias("value")
-    )
+    def rounded(values: dict[tuple[str, str], Column]) -> dict[tuple[str, str], Column]:
+        return {key: round_half_even(value, 2) for key, value in values.items()}
 
+    in_reviews = {("q1", f"reviews.{c}"): v for c, v in missing_percents(reviews).items()}
     p = present("price")
-    stats = products.agg(
-        F.avg(p).alias("mean"),
-        F.stddev_samp(p).alias("std"),
-        F.percentile(p, 0.5).alias("p50"),
-        F.min(p).alias("min"),
-        F.max(p).alias("max"),
+    in_products = {("q1", f"products.{c}"): v for c, v in missing_percents(products).items()} | {
+        ("q3", "mean"): F.avg(p),
+        ("q3", "std"): F.stddev_samp(p),
+        ("q3", "50%"): F.percentile(p, 0.5),
+        ("q3", "min"): F.min(p),
+        ("q3", "max"): F.max(p),
+    }
+
+    # One join of the reviewed ids to the catalog answers q2 and q5.
+    per_asin = reviews.groupBy("asin").agg(*keyed_y_sums("overall"))
+    catalog = distinct_products(products).select(
+        "asin", present("price").alias("price"), F.lit(True).alias("known")
     )
-    q3 = stats.select(
+    joined = per_asin.join(catalog, "asin", "left")
+    # A missing id names no product, so it isn't dangling.
+    dangling = F.coalesce(F.max(F.col("known").isNull() & F.col("asin").isNotNull()), F.lit(False))
+    priced = {
+        c: F.when(F.col("price").isNotNull(), F.col(c)) for c in ("n", "sy", "syy", "ymin", "ymax")
+    }
+    sums = joined.withColumns(priced).agg(*combined_sums("price"), dangling.alias("dangling"))
+    matched = sums.select(
         F.inline(
             F.array(
-                *[
-                    F.struct(F.lit(label).alias("item"), F.col(c).alias("value"))
-                    for label, c in [
-                        ("mean", "mean"),
-                        ("std", "std"),
-                        ("50%", "p50"),
-                        ("min", "min"),
-                        ("max", "max"),
-                    ]
-                ]
+                F.struct(
+                    F.lit("q2").alias("question"),
+                    F.lit("price_overall").alias("item"),
+                    round_half_even(correlation_from_sums(), 2).alias("value"),
+                ),
+                F.struct(
+                    F.lit("q5").alias("question"),
+                    F.lit("dangling_reviews").alias("item"),
+                    F.col("dangling").cast("double").alias("value"),
+                ),
             )
         )
     )
 
+    category = first_category(decode_categories("categories"), blank_as_null=False)
     q4 = (
-        products.select(
-            first_category(decode_categories("categories"), blank_as_null=False).alias("item")
-        )
+        products.select(category.alias("item"))
         .where(F.col("item").isNotNull())
         .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("value"))
+        .agg(F.count(F.lit(1)).cast("double").alias("value"))
+        .select(F.lit("q4").alias("question"), "item", "value")
     )
 
-    with_id = reviews.where(F.col("asin").isNotNull())  # a missing id names no product
-    dangling_reviews = dangling_review_ids(with_id, products).limit(1)
-    q5 = dangling_reviews.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("dangling_reviews").alias("item"), "value"
-    )
     listed = all_related_ids(products).select(F.col("target").alias("asin")).distinct()
     dangling_related = listed.join(_catalog_ids(products), "asin", "left_anti").limit(1)
-    q6 = dangling_related.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("dangling_related").alias("item"), "value"
-    )
 
     return (
-        _rows("q1", q1, round_half_even("value", 2))
-        .unionByName(_rows("q2", q2, round_half_even("value", 2)))
-        .unionByName(_rows("q3", q3, round_half_even("value", 2)))
-        .unionByName(_rows("q4", q4))
-        .unionByName(_rows("q5", q5))
-        .unionByName(_rows("q6", q6))
+        _answers(reviews, rounded(in_reviews))
+        .unionByName(_answers(products, rounded(in_products)))
+        .unionByName(matched)
+        .unionByName(q4)
+        .unionByName(_answers(dangling_related, {("q6", "dangling_related"): F.count(F.lit(1))}))
     )
 
 

@@ -51,11 +51,15 @@ LEFT JOIN (SELECT asin, avg(overall) AS meanRating, count(*) AS countRating
 """
 
 
-def rating_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def rating_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Mean, sample variance and NULL count of meanRating and countRating over product rows."""
-    products = read_products(spark, source_dir).select("asin")
-    per_asin = ratings_per_asin(read_reviews(spark, source_dir))
-    return moments(products.join(per_asin, "asin", "left"), ["meanRating", "countRating"])
+    rated = products.select("asin").join(ratings_per_asin(reviews), "asin", "left")
+    return moments(rated, ["meanRating", "countRating"])
+
+
+def rating_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """:func:`rating_summary` of the stored reviews and catalog."""
+    return rating_summary(read_reviews(spark, source_dir), read_products(spark, source_dir))
 
 
 RATING_REPORT_SQL = """

@@ -126,17 +126,17 @@ def synonyms_for(spark: SparkSession, source_dir: str, words: list[str], k: int
     return text.nearest_words(vectors, queries, k)
 
 
-def title_embedding_report(
-    spark: SparkSession, source_dir: str, words: Sequence[str] = QUERY_WORDS
+def title_embedding_summary(
+    products: DataFrame, words: Sequence[str] = QUERY_WORDS, min_count: int = MIN_COUNT
 ) -> DataFrame:
     """Vocabulary size and the ten nearest words of each query word, from a fresh fit."""
-    products = read_products(spark, source_dir)
-    model = text.fit_word2vec(products, min_count=MIN_COUNT)
+    spark = products.sparkSession
+    model = text.fit_word2vec(products, min_count=min_count)
     vectors = text.word_vectors(model, spark)
     queries = spark.createDataFrame([(w,) for w in words], "query string")
     found = text.nearest_words(vectors, queries, 10).collect()  # at most 10 rows per query
     count_total = products.count()
-    size_vocabulary = text.vocabulary(products, MIN_COUNT).count()
+    size_vocabulary = text.vocabulary(products, min_count).count()
     lists = []
     for w in words:
         rows = sorted((r for r in found if r["query"] == w), key=lambda r: r["rank"])
@@ -148,3 +148,10 @@ def title_embedding_report(
         )
     )
     return spark.createDataFrame([(count_total, size_vocabulary, *lists)], schema)
+
+
+def title_embedding_report(
+    spark: SparkSession, source_dir: str, words: Sequence[str] = QUERY_WORDS
+) -> DataFrame:
+    """:func:`title_embedding_summary` of the stored catalog."""
+    return title_embedding_summary(read_products(spark, source_dir), words)
