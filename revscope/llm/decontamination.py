@@ -1,10 +1,13 @@
 """Find documents that hold the items of a benchmark.
 
-Every document is read in windows as long as the benchmark's items, one at each word. A window
-has a SimHash fingerprint of its words; prefix sums of the packed bit counts give all of them in
-a few passes over the document. Items' fingerprints lie in a multi-index of 16-bit blocks: a
-window within ``RADIUS`` bits of an item differs by at most ``RADIUS // 4`` bits in some block,
-so looking up those blocks misses none. What is found is compared exactly, on weighted shingles.
+Every document is read in short windows, one at each word. A window has a SimHash fingerprint of
+its words; prefix sums of the packed bit counts give all of them in a few passes over the document.
+Each item is probed by windows spread over its whole length, so close together that a copy similar
+enough to count holds at least one of them unchanged (see :func:`intact_words`). The probes'
+fingerprints lie in a multi-index of 16-bit blocks: a window within ``RADIUS`` bits of a probe
+differs by at most ``RADIUS // 4`` bits in some block, so looking up those blocks misses none.
+Where a probe is found, every stretch as long as the item that holds it is compared exactly, on
+weighted shingles.
 
 The benchmark is read in blocks of about ``ITEM_BLOCK`` items, each small enough to send to
 every task; each block costs one pass over the documents, and nothing is shuffled.
@@ -12,6 +15,7 @@ every task; each block costs one pass over the documents, and nothing is shuffle
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +31,7 @@ from revscope.workspace import table_path
 SIMILARITY = 0.8
 RADIUS = 7
 ITEM_BLOCK = 2000
-LONGEST_WINDOW = 250
+LONGEST_WINDOW = 20
 WINDOW_STEP = 1.15
 _BLOCKS = 4
 _ONES = np.uint64(0x0101010101010101)
@@ -46,6 +50,26 @@ def window_sizes() -> list[int]:
     return sizes
 
 
+def intact_words(n_words: int, similarity: float) -> int:
+    """Length of the longest run of an item's words that every copy of ``similarity`` keeps.
+
+    Of an item with s shingles, a copy in k + 1 pieces lacks four shingles at each of the k joins and
+    has four others there. So k is at most s (1 - similarity) / (4 (1 + similarity)), and the
+    shingles that both have, at least similarity * (s + 4 k), lie in k + 1 runs.
+    """
+    shingles = n_words - SHINGLE_WORDS + 1
+    joins = int(shingles * (1 - similarity) / (4 * (1 + similarity)) + 1e-9)
+    run = math.ceil(similarity * (shingles + 4 * joins) / (joins + 1) - 1e-9)
+    return max(run, 1) + SHINGLE_WORDS - 1
+
+
+def probe_places(n_words: int, similarity: float) -> tuple[int, list[int]]:
+    """Size and first words of the windows that probe an item: any intact run holds one whole."""
+    intact = intact_words(n_words, similarity)
+    size = max(s for s in window_sizes() if s <= max(SHINGLE_WORDS, intact * 2 // 3))
+    return size, [*range(0, n_words - size, intact - size + 1), n_words - size]
+
+
 class WindowPrints:
     """SimHash fingerprints of all windows of a run of words, for any window length up to 250.
 
@@ -121,58 +145,95 @@ class Item:
     n_words: int
     shingles: Counter
 
-    def similarity(self, words: np.ndarray) -> float:
-        """Weighted Jaccard similarity of the item's shingles and those of ``words``."""
-        theirs = Counter(shingle_hashes(words, np.array([0, len(words)]))[0].tolist())
+    def similarity(self, shingles: np.ndarray) -> float:
+        """Weighted Jaccard similarity of the item's shingles and the given ones."""
+        theirs = Counter(shingles.tolist())
         both = (self.shingles & theirs).total()
         return both / (self.shingles.total() + theirs.total() - both)
 
+    def best_match(
+        self, words: np.ndarray, starts: np.ndarray, similarity: float
+    ) -> tuple[float, int] | None:
+        """(similarity, first word) of the stretch most like the item, if it is similar enough.
+
+        Stretches are as long as the item and begin at ``starts``; what lies outside of ``words``
+        is cut off.
+        """
+        first = np.maximum(starts, 0)
+        last = np.minimum(starts + self.n_words, len(words)) - SHINGLE_WORDS + 1
+        first, last = first[last > first], last[last > first]
+        if not len(first):
+            return None
+        low = int(first.min())
+        part = words[low : int(last.max()) + SHINGLE_WORDS - 1]
+        shingles = shingle_hashes(part, np.array([0, len(part)]))[0]
+        own = np.fromiter(self.shingles, np.uint64, len(self.shingles))
+        held = np.concatenate([[0], np.cumsum(np.isin(shingles, own))])
+        # Counting a repeated shingle each time gives an upper bound, which rules out most stretches.
+        total = self.shingles.total()
+        both = np.minimum(held[last - low] - held[first - low], total)
+        bound = both / (total + last - first - both)
+        best = None
+        for k in np.argsort(-bound, kind="stable").tolist():
+            if bound[k] < similarity or best and bound[k] <= best[0]:
+                break
+            score = self.similarity(shingles[first[k] - low : last[k] - low])
+            if score >= similarity and (not best or score > best[0]):
+                best = score, int(first[k])
+        return best
+
 
 class Benchmark:
-    """A block of items, indexed by the fingerprints of their first and last words.
+    """A block of items, indexed by the fingerprints of their probes.
 
-    An item's window is the longest of ``window_sizes()`` that it fills. Items of fewer than five
-    words have no whole shingle and are not looked for.
+    Items of fewer than five words have no whole shingle and are not looked for.
     """
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    def __init__(self, rows: list[tuple[int, str]], similarity: float = SIMILARITY):
+        self.similarity = similarity
         self.items: list[Item] = []
-        probes: dict[int, list[tuple[int, int, int]]] = {}
-        sizes = window_sizes()
+        probes: dict[int, list[tuple[int, int]]] = {}
         for item_id, text in rows:
             for _, data, offsets in text_slices(pa.array([text], pa.string())):
                 words, bounds = word_hashes(data, offsets)
                 if len(words) < SHINGLE_WORDS:
                     continue
-                size = max(s for s in sizes if s <= len(words))
+                size, places = probe_places(len(words), similarity)
                 prints = WindowPrints(words).of(size)
-                for shift in {0, len(words) - size}:
-                    probes.setdefault(size, []).append((len(self.items), shift, int(prints[shift])))
+                probes.setdefault(size, []).extend(
+                    (len(self.items), value) for value in prints[places].tolist()
+                )
                 shingles = Counter(shingle_hashes(words, bounds)[0].tolist())
                 self.items.append(Item(item_id, len(words), shingles))
         self.windows = {
             size: (
-                [(item, shift) for item, shift, _ in found],
-                HammingIndex(np.array([p for *_, p in found], np.uint64)),
+                np.array([item for item, _ in found]),
+                HammingIndex(np.array([value for _, value in found], np.uint64)),
             )
             for size, found in probes.items()
         }
 
-    def hits(self, words: np.ndarray, bounds: np.ndarray, similarity: float) -> dict:
+    def hits(self, words: np.ndarray, bounds: np.ndarray) -> dict:
         """(row, item) -> (similarity, first word) of the best match in each row of words."""
         row_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        prints, tried, best = WindowPrints(words), set(), {}
-        for size, (probes, index) in self.windows.items():
-            for at, probe in zip(*(x.tolist() for x in index.search(prints.of(size)))):
-                number, shift = probes[probe]
-                item, row = self.items[number], int(row_of[at])
-                if at + size > bounds[row + 1] or (at - shift, number) in tried:
-                    continue
-                tried.add((at - shift, number))
-                first = max(at - shift, int(bounds[row]))
-                score = item.similarity(words[first : min(at - shift + item.n_words, bounds[row + 1])])
-                if score >= similarity and score > best.get((row, number), (0,))[0]:
-                    best[row, number] = score, first - int(bounds[row])
+        prints, places = WindowPrints(words), {}
+        for size, (owners, index) in self.windows.items():
+            at, probe = index.search(prints.of(size))
+            whole = at + size <= bounds[row_of[at] + 1]
+            at, number = at[whole], owners[probe[whole]]
+            for row, item, word in zip(row_of[at].tolist(), number.tolist(), at.tolist()):
+                places.setdefault((row, item), (size, set()))[1].add(word - int(bounds[row]))
+        best = {}
+        for (row, number), (size, found) in places.items():
+            item = self.items[number]
+            before = np.arange(size - item.n_words, 1)
+            starts = np.unique(np.array(sorted(found))[:, None] + before)
+            own = words[bounds[row] : bounds[row + 1]]
+            # Stretches far apart are compared on their own, so that what lies between isn't read.
+            for group in np.split(starts, np.flatnonzero(np.diff(starts) > item.n_words) + 1):
+                match = item.best_match(own, group, self.similarity)
+                if match and match[0] > best.get((row, number), (0,))[0]:
+                    best[row, number] = match
         return best
 
 
@@ -209,7 +270,7 @@ def benchmark_hits(
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         shared = spark.sparkContext.broadcast(
-            Benchmark([(r["item_id"], r["text"]) for r in chosen.collect()])
+            Benchmark([(r["item_id"], r["text"]) for r in chosen.collect()], similarity)
         )
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -217,7 +278,7 @@ def benchmark_hits(
             for batch in batches:
                 rows = []
                 for first, data, offsets in text_slices(batch.column(1)):
-                    hits = index.hits(*word_hashes(data, offsets), similarity)
+                    hits = index.hits(*word_hashes(data, offsets))
                     for (row, item), (score, word) in hits.items():
                         doc_id = batch.column(0)[first + row].as_py()
                         rows.append((doc_id, index.items[item].item_id, word, score))
