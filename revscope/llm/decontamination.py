@@ -7,7 +7,7 @@ enough to count holds at least one of them unchanged (see :func:`intact_words`).
 fingerprints lie in a multi-index of 16-bit blocks: a window within ``RADIUS`` bits of a probe
 differs by at most ``RADIUS // 4`` bits in some block, so looking up those blocks misses none.
 Where a probe is found, every stretch as long as the item that holds it is compared exactly, on
-weighted shingles.
+weighted shingles. Items of fewer than five words are found by the hash of all their words.
 
 The benchmark is read in blocks of about ``ITEM_BLOCK`` items, each small enough to send to
 every task; each block costs one pass over the documents, and nothing is shuffled.
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm.words import SHINGLE_WORDS, shingle_hashes, text_slices, word_hashes
@@ -33,6 +33,12 @@ RADIUS = 7
 ITEM_BLOCK = 2000
 LONGEST_WINDOW = 20
 WINDOW_STEP = 1.15
+#: Punctuation and spaces outside of ASCII, or (as group 1) a character of a script that puts no
+#: spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = (
+    r"[\x{80}-\x{10FFFF}&&[\p{P}\p{Z}]]|([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF"
+    r"\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}])"
+)
 _BLOCKS = 4
 _ONES = np.uint64(0x0101010101010101)
 
@@ -42,6 +48,11 @@ _HITS = pa.schema(
 )
 
 
+def spaced_words(text: Column) -> Column:
+    """The text in lower case, with spaces around each character that is to count as a word."""
+    return F.regexp_replace(F.lower(text), _UNSPACED, " $1 ")
+
+
 def window_sizes() -> list[int]:
     """Window lengths in words, each ``WINDOW_STEP`` times the one before."""
     sizes = [SHINGLE_WORDS]
@@ -186,24 +197,30 @@ class Item:
 class Benchmark:
     """A block of items, indexed by the fingerprints of their probes.
 
-    Items of fewer than five words have no whole shingle and are not looked for.
+    Items of fewer than five words have no whole shingle; they are indexed by their only one, which
+    is made of all their words.
     """
 
     def __init__(self, rows: list[tuple[int, str]], similarity: float = SIMILARITY):
         self.similarity = similarity
         self.items: list[Item] = []
         probes: dict[int, list[tuple[int, int]]] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}
         for item_id, text in rows:
             for _, data, offsets in text_slices(pa.array([text], pa.string())):
                 words, bounds = word_hashes(data, offsets)
-                if len(words) < SHINGLE_WORDS:
+                if not len(words):
                     continue
-                size, places = probe_places(len(words), similarity)
-                prints = WindowPrints(words).of(size)
-                probes.setdefault(size, []).extend(
-                    (len(self.items), value) for value in prints[places].tolist()
-                )
                 shingles = Counter(shingle_hashes(words, bounds)[0].tolist())
+                if len(words) < SHINGLE_WORDS:
+                    same_length = self.short.setdefault(len(words), {})
+                    same_length.setdefault(next(iter(shingles)), []).append(len(self.items))
+                else:
+                    size, places = probe_places(len(words), similarity)
+                    prints = WindowPrints(words).of(size)
+                    probes.setdefault(size, []).extend(
+                        (len(self.items), value) for value in prints[places].tolist()
+                    )
                 self.items.append(Item(item_id, len(words), shingles))
         self.windows = {
             size: (
@@ -213,6 +230,23 @@ class Benchmark:
             for size, found in probes.items()
         }
 
+    def short_hits(self, words: np.ndarray, bounds: np.ndarray, row_of: np.ndarray) -> dict:
+        """(row, item) -> (1.0, first word) of the first copy of each item of under five words."""
+        found = {}
+        for n_words, items in self.short.items():
+            if len(words) < n_words:
+                continue
+            runs = shingle_hashes(words, np.array([0, len(words)]), n_words)[0]
+            values = np.array(sorted(items), np.uint64)
+            at = np.flatnonzero(np.isin(runs, values))
+            at = at[at + n_words <= bounds[row_of[at] + 1]]
+            pairs = row_of[at] * len(values) + np.searchsorted(values, runs[at])
+            for k in at[np.unique(pairs, return_index=True)[1]].tolist():
+                row = int(row_of[k])
+                for number in items[int(runs[k])]:
+                    found[row, number] = 1.0, k - int(bounds[row])
+        return found
+
     def hits(self, words: np.ndarray, bounds: np.ndarray) -> dict:
         """(row, item) -> (similarity, first word) of the best match in each row of words."""
         row_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -223,7 +257,7 @@ class Benchmark:
             at, number = at[whole], owners[probe[whole]]
             for row, item, word in zip(row_of[at].tolist(), number.tolist(), at.tolist()):
                 places.setdefault((row, item), (size, set()))[1].add(word - int(bounds[row]))
-        best = {}
+        best = self.short_hits(words, bounds, row_of)
         for (row, number), (size, found) in places.items():
             item = self.items[number]
             before = np.arange(size - item.n_words, 1)
@@ -250,20 +284,22 @@ def benchmark_hits(
     """One row per document and benchmark item that it holds: doc_id, item_id, the word where the
     best match begins and its similarity (weighted Jaccard of five-word shingles).
 
-    NULL or empty texts on either side match nothing, nor do items of fewer than five words.
+    Items of fewer than five words must occur word for word. In scripts without spaces between words
+    each character is a word. NULL texts and those without words match nothing, on either side.
     Repeated documents are reported as often as they occur, repeated items once.
     """
     spark = documents.sparkSession
     items = (
         benchmark.select(
             F.col(item_id_column).cast("long").alias("item_id"),
-            F.lower(F.col(item_text_column)).alias("text"),
+            spaced_words(F.col(item_text_column)).alias("text"),
         )
         .where(F.col("text").isNotNull())
         .distinct()
     )
     texts = documents.select(
-        F.col(id_column).cast("long").alias("doc_id"), F.lower(F.col(text_column)).alias("text")
+        F.col(id_column).cast("long").alias("doc_id"),
+        spaced_words(F.col(text_column)).alias("text"),
     )
     blocks = max(1, -(-items.count() // item_block))
     found = None
