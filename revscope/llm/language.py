@@ -1,7 +1,7 @@
 """Language identification by fusing evidence: the text, its declared language, its origin.
 
 The text's likelihood under each language comes from byte trigrams, learned from a bounded sample
-of labelled documents. The declared language counts by how often documents of each language
+of each language's labelled documents. The declared language counts by how often documents of each language
 declare it. The prior of a host is smoothed level by level: a host's own mix of languages leans
 on that of its domain, the domain's on that of its address suffix, and the suffix's on the whole
 corpus. All of these are grouped counts over every row. Texts that fit no known language, and
@@ -22,6 +22,7 @@ from revscope.llm.words import text_slices
 from revscope.workspace import cut_lineage, table_path
 
 UNKNOWN = "und"
+#: Labelled rows that each language is learned from.
 SAMPLE_ROWS = 4000
 TABLE_BITS = 15
 #: Overlapping trigrams aren't independent: a text counts as this many of them at most.
@@ -88,7 +89,10 @@ def fit_model(
     language_column: str = "lang",
     sample_rows: int = SAMPLE_ROWS,
 ) -> LanguageModel:
-    """Learn from about ``sample_rows`` labelled rows, chosen by a hash of their id."""
+    """Learn from about ``sample_rows`` labelled rows of each language, or all if it has fewer.
+
+    Rows are chosen by a hash of their id and text.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,11 +107,16 @@ def fit_model(
                         {"lang": [name] * len(at), "gram": at, "n": n[at]}
                     )
 
-    usable = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-    share = min(1.0, sample_rows / max(usable.count(), 1))
-    draw = F.pmod(F.xxhash64(id_column), F.lit(1 << 30))
-    sample = usable.where(draw < int(share * (1 << 30))).select(
-        F.col(language_column).alias("lang"), F.col(text_column).alias("text")
+    usable = labelled.select(
+        F.col(language_column).alias("lang"),
+        F.col(text_column).alias("text"),
+        F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 30)).alias("draw"),
+    ).where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    sample = (
+        usable.join(F.broadcast(sizes), "lang")
+        .where(F.col("draw") * F.col("size") < F.lit(float(sample_rows << 30)))
+        .select("lang", "text")
     )
     rows = (
         sample.mapInArrow(count, "lang string, gram long, n long")
