@@ -52,13 +52,20 @@ PATTERNS = (
     Pattern("hex", r"[0-9a-f]+", r"[0-9a-f]{32}", least=32),
 )
 WINDOW = 20
+#: From few symbols to many. About one in a hundred random strings of ``WINDOW`` characters has less
+#: entropy than its class's threshold.
 ENTROPY_CLASSES = (
-    EntropyClass("entropy_hex", r"(?<![A-Za-z0-9+/_-])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_-])", 3.0),
-    EntropyClass("entropy_base64", r"[A-Za-z0-9+/_-]{20,}", 3.9),
+    EntropyClass("entropy_hex", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{20,}(?![A-Za-z0-9])", 2.9),
+    EntropyClass("entropy_base32", r"(?<![A-Za-z0-9])[A-Z2-7]{20,}(?![A-Za-z0-9])", 3.34),
+    EntropyClass("entropy_upper", r"(?<![A-Za-z0-9])[A-Z0-9]{20,}(?![A-Za-z0-9])", 3.4),
+    EntropyClass("entropy_lower", r"(?<![A-Za-z0-9])[a-z0-9]{20,}(?![A-Za-z0-9])", 3.4),
+    EntropyClass("entropy_base64", r"[A-Za-z0-9+/_-]{20,}", 3.64),
 )
-#: Long strings that are no secrets: words, numbers, paths and hyphenated names, UUIDs.
+#: Long strings that are no secrets: words, numbers, names of joined words (with a number at the
+#: end), paths and hyphenated names, UUIDs.
 ALLOWED = (
     r"^[A-Za-z]?[a-z]+$|^[A-Z]+$|^[0-9]+$",
+    r"^[a-z]*([A-Z][a-z]+)*[0-9]{0,4}$",
     r"^[/_-]*([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([/_-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))+$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
 )
@@ -178,20 +185,17 @@ def find_secrets(
         "doc_id", "text", *[pattern_spans(text, p, k).alias(p.kind) for k, p in enumerate(PATTERNS)]
     )
     found = found.withColumn("base", F.concat(*[F.col(p.kind) for p in PATTERNS]))
+    found = found.withColumn("known", F.col("base"))
     for number, kind in enumerate(ENTROPY_CLASSES, len(PATTERNS)):
         strings = Pattern(kind.kind, kind.regex, kind.regex)
-        found = found.withColumn(kind.kind, pattern_spans(text, strings, number))
-    hexes, others = (c.kind for c in ENTROPY_CLASSES)
-    found = found.withColumn(
-        hexes, _random_looking(F.col(hexes), ENTROPY_CLASSES[0], F.col("base"))
-    )
-    known = F.concat("base", hexes)
-    random = F.concat(known, _random_looking(F.col(others), ENTROPY_CLASSES[1], known))
+        spans = pattern_spans(text, strings, number)
+        found = found.withColumn("random", _random_looking(spans, kind, F.col("known")))
+        found = found.withColumn("known", F.concat("known", "random"))
     return found.select(
         "doc_id",
         *[F.size(p.kind).cast("long").alias(f"n_{p.kind}") for p in PATTERNS],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-        _listed(random).alias("spans"),
+        _listed(F.col("known")).alias("spans"),
     )
 
 
