@@ -4,18 +4,20 @@ Texts are cut into lines, at line breaks and after sentences. A rolling hash ove
 two neighbouring lines decides which pairs of lines are anchors, and a chunk reaches from one
 anchor to the first line of the next. So a repeated passage has the same chunks wherever it
 stands, and they cover it but for a line at either end at times. Chunks whose digest repeats anywhere are
-compared byte by byte, and all but the first copy are removed.
+compared byte by byte, and all but the first copy are removed, if they and the repeated chunks
+that adjoin them have enough characters together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revscope.workspace import cut_lineage, table_path
 
 #: One pair of lines in this many is no anchor.
 ANCHOR_GAP = 16
+#: Characters that adjoining repeated chunks must have together to be removed.
 LEAST_CHARS = 40
 #: So many repeated digests are sent to every task; more are joined by a shuffle.
 BROADCAST_DIGESTS = 1_000_000
@@ -26,10 +28,10 @@ _LINE_GAP = r"[\x20\t\r\n](?:(?<=[.!?]\x20)|(?<=\n)|[\x20\t\r]*\n)"
 
 
 def line_chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, first, n_lines, content) for every chunk of enough characters.
+    """(doc_id, first, n_lines, n_chars, last_chars, content) for every chunk.
 
     ``documents`` has (doc_id, text). ``content`` is the chunk's lines without the white space at
-    their ends. Chunks have two lines or more and overlap by the line that they share; a document's
+    their ends; ``last_chars`` is the length of its last line. Chunks have two lines or more and overlap by the line that they share; a document's
     start and end count as anchors.
     """
     text = F.rtrim("text", F.lit(" \t\r"))
@@ -50,6 +52,7 @@ def line_chunks(documents: DataFrame) -> DataFrame:
         return F.struct(
             first.alias("first"),
             (end - first).alias("n_lines"),
+            F.length(F.get("lines", end - 1)).alias("last_chars"),
             F.array_join(F.slice("lines", first + 1, end - first), "\n").alias("content"),
         )
 
@@ -57,12 +60,12 @@ def line_chunks(documents: DataFrame) -> DataFrame:
     return (
         cut.select("doc_id", F.explode(chunks).alias("chunk"))
         .select("doc_id", "chunk.*")
-        .where(F.length("content") >= LEAST_CHARS)
+        .withColumn("n_chars", F.length("content"))
     )
 
 
 def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, first, n_lines) of every chunk that an earlier one equals.
+    """(doc_id, first, n_lines, n_chars, last_chars) of every chunk that an earlier one equals.
 
     The first copy is the one in the document with the smallest id, and there the first. As
     chunks overlap, a line of a first copy may go with another chunk, whose first copy holds it.
@@ -83,11 +86,30 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
     return (
         places.join(often, "digest")
         .join(stays.select("stays.*"), ["doc_id", "first"], "left_anti")
-        .select("doc_id", "first", "n_lines")
+        .select("doc_id", "first", "n_lines", "n_chars", "last_chars")
         .distinct()
     )
 
 
+def long_runs(chunks: DataFrame) -> DataFrame:
+    """The chunks that have ``LEAST_CHARS`` characters together with those that adjoin them."""
+    before = Window.partitionBy("doc_id").orderBy("first", "n_lines")
+    end = F.col("first") + F.col("n_lines")
+    reached = F.max(end).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    # A line that two chunks share counts once.
+    shared = F.when(F.col("first") < F.col("reached"), F.lag("last_chars").over(before)).otherwise(0)
+    begins = F.coalesce(F.col("first") > F.col("reached"), F.lit(True)).cast("int")
+    run = chunks.withColumn("reached", reached).select(
+        "doc_id",
+        "first",
+        "n_lines",
+        (F.col("n_chars") - F.coalesce(shared, F.lit(0))).alias("fresh"),
+        F.sum(begins).over(before.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+    )
+    total = F.sum("fresh").over(Window.partitionBy("doc_id", "run"))
+    return run.withColumn("total", total).where(F.col("total") >= LEAST_CHARS)
+
+
 def remove_repeated_lines(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -100,7 +122,7 @@ def remove_repeated_lines(
         F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
     removed = (
-        repeated_chunks(texts.where(F.col("doc_id").isNotNull()))
+        long_runs(repeated_chunks(texts.where(F.col("doc_id").isNotNull())))
         .select("doc_id", F.explode(F.sequence("first", F.expr("first + n_lines - 1"))).alias("at"))
         .groupBy("doc_id")
         .agg(F.collect_set("at").alias("removed"))
