@@ -119,7 +119,8 @@ def _moved(vectors: DataFrame, centroids: np.ndarray, pivots: np.ndarray) -> np.
             held = _matrix(batch["vector"])
             chosen, _ = nearest(held, _matrix(batch["to_pivots"]), centroids, pivots)
             counts += np.bincount(chosen, minlength=len(centroids))
-            np.add.at(sums, chosen, held)
+            for number in np.unique(chosen):
+                sums[number] += held[chosen == number].sum(axis=0)
         columns = [np.arange(len(centroids)), counts, *sums.T.copy()]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
