@@ -1,4 +1,5 @@
-"""The product graph held in the ``related`` literal: edges, neighbour prices, components.
+"""The product graph held in the ``related`` literal: edges, neighbour prices, components,
+centrality.
 
 Edges are produced by ``explode`` in the scan's task. Joins on a listed id are skewed, as a few
 products are listed by very many others; they are plain joins, whose large tasks adaptive
@@ -132,3 +133,89 @@ def _all_stars(e: DataFrame) -> bool:
     )
     nodes = roles.groupBy("id").agg(F.sum("child").alias("up"), F.max("parent").alias("down"))
     return nodes.where("up > 1 OR (up = 1 AND down = 1)").limit(1).count() == 0
+
+
+def catalog_links(products: DataFrame) -> DataFrame:
+    """(source, target) for each pair of different products where any list of one names the other.
+
+    ``products`` must hold one row per asin.
+    """
+    ids = products.select(F.col("asin").alias("target"))
+    named = all_related_ids(products).where(F.col("source") != F.col("target")).distinct()
+    return named.join(ids, "target", "left_semi").select("source", "target")
+
+
+def centrality(
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
+) -> DataFrame:
+    """(id, links_in, score): the standing of every node, given by the nodes that link to it.
+
+    A score is ``(1 - damping) / n`` plus ``damping`` times what arrives: every node passes its
+    score on in equal parts to the nodes that it links to, or to all nodes if it has no link.
+    ``nodes`` has one column ``id`` without repeats; ``links`` has distinct (source, target)
+    pairs of different nodes. Scores sum to 1.
+
+    The scores are the sum of a series: what arrives after no step, one step, two, and so on. Each
+    round adds a term. Passing on keeps order, so once every node's term lies between ``least``
+    and ``most`` times its last one, all later terms do too, and the rest of the series lies
+    between two geometric ones. Rounds stop when these differ by less than ``tolerance`` of every
+    score, or when less than that can be left for any node. Each round is one join and one aggregation over the links, written to the checkpoint
+    folder; the driver sees four numbers of it.
+    """
+    from revscope.workspace import cut_lineage
+
+    links_out = links.groupBy(F.col("source").alias("id")).agg(F.count(F.lit(1)).alias("links_out"))
+    links_in = links.groupBy(F.col("target").alias("id")).agg(F.count(F.lit(1)).alias("links_in"))
+    n = nodes.count()
+    start = F.lit((1 - damping) / max(n, 1))
+    state = cut_lineage(
+        nodes.join(links_out, "id", "left")
+        .join(links_in, "id", "left")
+        .select("id", "links_in", "links_out", start.alias("total"), start.alias("term"))
+    )
+    links = cut_lineage(links)
+    unlinked = F.sum(F.when(F.col("links_out").isNull(), F.col("term")))
+    lost, left = state.agg(unlinked).first()[0] or 0.0, damping
+    while True:
+        part = (F.col("term") / F.col("links_out")).alias("part")
+        passed = state.select(F.col("id").alias("source"), part)
+        arrived = (
+            links.join(passed, "source")
+            .groupBy(F.col("target").alias("id"))
+            .agg(F.sum("part").alias("arrived"))
+        )
+        term = damping * (F.coalesce("arrived", F.lit(0.0)) + F.lit(lost / max(n, 1)))
+        state = cut_lineage(
+            state.join(arrived, "id", "left").select(
+                "id",
+                "links_in",
+                "links_out",
+                (F.col("total") + term).alias("total"),
+                term.alias("term"),
+                F.col("term").alias("last"),
+            )
+        )
+        ratio = F.try_divide("term", "last")
+        lost, least, most, share = state.agg(
+            unlinked, F.min(ratio), F.max(ratio), F.max(F.col("term") / F.col("total"))
+        ).first()
+        lost = lost or 0.0
+        if not share:  # no nodes, or nothing left to pass on
+            rest = 0.0
+            break
+        if most < 1:
+            low, high = least / (1 - least), most / (1 - most)
+            rest = (low + high) / 2
+            if share * (high - low) / 2 <= tolerance:
+                break
+        # All terms to come sum to ``left``, and no score is below ``(1 - damping) / n``. This ends
+        # the rounds where scores go to and fro between nodes, so that ratios never settle.
+        left *= damping
+        if left <= tolerance * (1 - damping) / n:
+            rest = 0.0
+            break
+    return state.select(
+        "id",
+        F.coalesce("links_in", F.lit(0)).alias("links_in"),
+        (F.col("total") + F.col("term") * rest).alias("score"),
+    )

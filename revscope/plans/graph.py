@@ -1,16 +1,16 @@
-"""Jobs over the related-products graph: edge table, neighbour prices, also-viewed summary and
-connected clusters."""
+"""Jobs over the related-products graph: edge table, neighbour prices, also-viewed summary,
+connected clusters, centrality and recommendations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revscope.operators import graph
 from revscope.operators.profile import moments
 from revscope.plans import sql_fragments as q
 from revscope.sources.sinks import write_table
-from revscope.sources.tables import distinct_products, read_products
+from revscope.sources.tables import distinct_products, read_products, read_reviews
 from revscope.workspace import job_dir
 
 
@@ -95,6 +95,51 @@ def related_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(table, job_dir(spark, "related_components", source_dir))
 
 
+def product_centrality_table(products: DataFrame) -> DataFrame:
+    """(asin, links_in, score): each product's standing among those whose lists name it."""
+    distinct = distinct_products(products)
+    ids = distinct.select(F.col("asin").alias("id"))
+    scores = graph.centrality(ids, graph.catalog_links(distinct))
+    return scores.select(F.col("id").alias("asin"), "links_in", "score")
+
+
+def product_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the product score table, replacing earlier output."""
+    table = product_centrality_table(read_products(spark, source_dir))
+    return write_table(table, job_dir(spark, "product_centrality", source_dir))
+
+
+def recommended_products(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """(reviewerID, rank, asin, score): up to ``k`` products that a reviewer hasn't reviewed.
+
+    ``score`` counts the reviewer's products whose related lists name the recommended one; ties
+    go to the smaller asin. What was reviewed is counted in the same grouping as the candidates,
+    as a mark that removes them. Each task keeps the best ``k`` candidates of a reviewer before
+    they meet in one place, so a reviewer of very many products fills no task.
+    """
+    reviewed = reviews.select("reviewerID", "asin").distinct()
+    links = graph.catalog_links(distinct_products(products))
+    named = reviewed.join(links, reviewed["asin"] == links["source"]).select(
+        "reviewerID", F.col("target").alias("asin"), F.lit(1).alias("named"), F.lit(0).alias("own")
+    )
+    own = reviewed.select("reviewerID", "asin", F.lit(0).alias("named"), F.lit(1).alias("own"))
+    candidates = (
+        named.unionByName(own)
+        .groupBy("reviewerID", "asin")
+        .agg(F.sum("named").alias("score"), F.max("own").alias("own"))
+        .where("own = 0")
+    )
+    best = Window.partitionBy("reviewerID").orderBy(F.col("score").desc(), "asin")
+    ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("reviewerID", "rank", "asin", "score")
+
+
+def reviewer_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write up to ten recommended products for every reviewer, replacing earlier output."""
+    table = recommended_products(read_reviews(spark, source_dir), read_products(spark, source_dir))
+    return write_table(table, job_dir(spark, "reviewer_recommendations", source_dir))
+
+
 _RELATIONS = ("also_bought", "also_viewed", "bought_together", "buy_after_viewing")
 
 _LISTS_SQL = "lists AS (" + " UNION ALL ".join(
@@ -122,3 +167,18 @@ SELECT asin AS source, relation, CAST(i - 1 AS INTEGER) AS position, ids[i] AS t
 FROM (SELECT asin, relation, ids, unnest(range(1, len(ids) + 1)) AS i
       FROM lists WHERE ids IS NOT NULL AND len(ids) > 0)
 """
+
+REVIEWER_RECOMMENDATIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (asin) * FROM products),
+{_LISTS_SQL},
+links AS (SELECT DISTINCT source, target
+          FROM (SELECT asin AS source, unnest(ids) AS target FROM lists)
+          WHERE source <> target AND target IN (SELECT asin FROM products)),
+own AS (SELECT DISTINCT reviewerID, asin FROM reviews),
+scores AS (SELECT reviewerID, target AS asin, count(*) AS score
+           FROM own JOIN links ON asin = source GROUP BY ALL),
+ranked AS (SELECT reviewerID, asin, score, row_number() OVER (
+             PARTITION BY reviewerID ORDER BY score DESC, asin COLLATE "binary") AS rank
+           FROM scores ANTI JOIN own USING (reviewerID, asin))
+SELECT reviewerID, CAST(rank AS INTEGER) AS rank, asin, score FROM ranked WHERE rank <= 10
+"""

@@ -466,3 +466,63 @@ FROM (SELECT overall,
       FROM reviews)
 GROUP BY overall
 """
+
+
+#: Tasks over which the reviewers that use the same text are spread.
+_TEXT_SALTS = 16
+
+
+def spam_signals(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: reviews, copied_reviews, busiest_day_reviews and five_star_share.
+
+    A review is copied if its text, not empty, also stands in a review of another product, by
+    whoever. A text does so if the least and the greatest of its product ids differ, so no list
+    of its reviews is needed. Reviews are counted by reviewer and text before they meet that
+    finding, and a common text's reviewers are spread over several tasks.
+    """
+    texts = reviews.where(F.col("reviewText") != "").select(
+        "reviewerID", "asin", F.unhex(F.sha2("reviewText", 256)).alias("digest")
+    )
+    copied = (
+        texts.groupBy("digest")
+        .agg(F.min("asin").alias("least"), F.max("asin").alias("greatest"))
+        .where(F.col("least") != F.col("greatest"))
+        .select("digest", F.explode(F.sequence(F.lit(0), F.lit(_TEXT_SALTS - 1))).alias("salt"))
+    )
+    uses = (
+        texts.groupBy("reviewerID", "digest")
+        .agg(F.count(F.lit(1)).alias("copied"))
+        .withColumn("salt", F.pmod(F.hash("reviewerID"), F.lit(_TEXT_SALTS)))
+        .join(copied, ["digest", "salt"], "left_semi")
+    )
+    days = reviews.groupBy("reviewerID", utc_date("unixReviewTime").alias("day")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("overall") == 5).alias("five_stars")
+    )
+    none = F.lit(0).cast("long")
+    facts = days.select("reviewerID", "reviews", "five_stars", none.alias("copied")).unionByName(
+        uses.select("reviewerID", none.alias("reviews"), none.alias("five_stars"), "copied")
+    )
+    return facts.groupBy("reviewerID").agg(
+        F.sum("reviews").alias("reviews"),
+        F.sum("copied").alias("copied_reviews"),
+        F.max("reviews").alias("busiest_day_reviews"),
+        (F.sum("five_stars") / F.sum("reviews")).alias("five_star_share"),
+    )
+
+
+def reviewer_spam_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signs of canned or bought reviews for every reviewer."""
+    return spam_signals(read_reviews(spark, source_dir))
+
+
+REVIEWER_SPAM_SIGNALS_SQL = f"""
+WITH copied AS (SELECT reviewText FROM reviews WHERE reviewText <> ''
+                GROUP BY reviewText HAVING count(DISTINCT asin) > 1),
+days AS (SELECT reviewerID, {q.utc_date()} AS day, count(*) AS n FROM reviews GROUP BY ALL),
+busiest AS (SELECT reviewerID, max(n) AS n FROM days GROUP BY reviewerID)
+SELECT reviewerID, count(*) AS reviews,
+       count(*) FILTER (WHERE reviewText IN (FROM copied)) AS copied_reviews,
+       any_value(b.n) AS busiest_day_reviews,
+       avg(CASE WHEN overall = 5 THEN 1.0 ELSE 0.0 END) AS five_star_share
+FROM reviews JOIN busiest b USING (reviewerID) GROUP BY reviewerID
+"""

@@ -25,7 +25,8 @@ from revscope.functions.columns import (
 from revscope.functions.literals import decode_categories, first_entry, with_decoded
 from revscope.operators import relational as rel
 from revscope.operators.graph import neighbor_prices
-from revscope.operators.profile import describe, moments, null_percent, pearson, value_counts
+from revscope.operators.profile import describe, moments, null_percent, value_counts
+from revscope.operators.stats import combined_sums, correlation_from_sums, keyed_y_sums
 from revscope.plans import sql_fragments as q
 from revscope.plans.catalog import decoded_products
 from revscope.plans.quality import QUALITY_REPORT_SQL, quality_rows
@@ -299,7 +300,7 @@ SELECT asin, count(overall) AS count_overall, avg(overall) AS mean_overall,
 
 
 def category_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catalog rows per first category ('' kept, rows without a category skipped)."""
+    """Catalog rows per first category, the most frequent first ('' kept, missing ones skipped)."""
     cats = read_products(spark, source_dir).select(
         first_category(decode_categories("categories"), False).alias("category")
     )
@@ -373,12 +374,16 @@ NULL_SHARES_SQL = (
 
 
 def pearson_corr(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Correlation of product price and review rating over reviews of priced products."""
-    joined = join_inner(spark, source_dir)
-    return joined.agg(
-        F.regr_count("overall", "price").alias("n"),
-        pearson(F.col("price"), F.col("overall")).alias("corr"),
+    """Correlation of product price and review rating over reviews of priced products.
+
+    Reviews meet the price as one row of sums for each product.
+    """
+    per_asin = read_reviews(spark, source_dir).groupBy("asin").agg(*keyed_y_sums("overall"))
+    priced = distinct_products(read_products(spark, source_dir)).select(
+        "asin", present("price").alias("price")
     )
+    sums = per_asin.join(priced.where(F.col("price").isNotNull()), "asin").agg(*combined_sums("price"))
+    return sums.select(F.coalesce("n", F.lit(0)).alias("n"), correlation_from_sums().alias("corr"))
 
 
 PEARSON_CORR_SQL = f"""

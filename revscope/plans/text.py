@@ -1,5 +1,5 @@
-"""Title-text jobs: prepared (title, category) table, word counts, vocabulary, Word2Vec model,
-title vectors, nearest words and the embedding report."""
+"""Text jobs: prepared (title, category) table, word counts, vocabulary, Word2Vec model, title
+vectors, nearest words, the embedding report, and the ratings that go with review words."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revscope.functions.columns import tokenize
 from revscope.operators import text
 from revscope.operators.encoding import prepared_categories
 from revscope.plans import sql_fragments as q
 from revscope.sources.sinks import write_table
-from revscope.sources.tables import read_products
+from revscope.sources.tables import read_products, read_reviews
 from revscope.workspace import job_dir, path_exists
 
 QUERY_WORDS = ("kettle", "guitar", "charger")
@@ -155,3 +156,31 @@ def title_embedding_report(
 ) -> DataFrame:
     """:func:`title_embedding_summary` of the stored catalog."""
     return title_embedding_summary(read_products(spark, source_dir), words)
+
+
+def word_ratings(reviews: DataFrame) -> DataFrame:
+    """(word, reviews, mean_rating) for every word of the review texts.
+
+    Words are split at single spaces in lower case, so punctuation stays with them. A review counts
+    once for each of its words. Counts are added up in each task before words meet.
+    """
+    words = F.array_distinct(tokenize("reviewText"))
+    return (
+        reviews.select("overall", F.explode(words).alias("word"))
+        .where(F.col("word") != "")
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.avg("overall").alias("mean_rating"))
+    )
+
+
+def review_word_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every word of the review texts, the reviews that use it and their mean rating."""
+    return word_ratings(read_reviews(spark, source_dir))
+
+
+REVIEW_WORD_RATINGS_SQL = """
+SELECT word, count(*) AS reviews, avg(overall) AS mean_rating
+FROM (SELECT overall, unnest(list_distinct(string_split(lower(reviewText), ' '))) AS word
+      FROM reviews)
+WHERE word <> '' GROUP BY word
+"""

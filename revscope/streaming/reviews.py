@@ -8,7 +8,7 @@ same folders, a query resumes from its checkpoint: nothing is lost and nothing i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,10 +130,21 @@ def _latest_snapshot(
 
 
 def current_table(
-    spark: SparkSession, out: str, key: str, columns: list[str], schema: T.StructType
+    spark: SparkSession,
+    out: str,
+    key: str,
+    columns: list[str],
+    schema: T.StructType,
+    before: int | None = None,
 ) -> DataFrame:
-    """The current upserted table: the latest snapshot plus the changes written after it."""
+    """The current upserted table: the latest snapshot plus the changes written after it.
+
+    ``before`` leaves out the changes of that batch, which may be one that is written again, and
+    of later ones.
+    """
     changes = _read_batches(spark, f"{out}/changes", schema)
+    if before is not None:
+        changes = changes.where(F.col(BATCH) < before)
     snapshot, upto = _latest_snapshot(spark, out, schema)
     if snapshot is None:
         return latest_per_key(changes, key, columns)
@@ -176,8 +187,14 @@ def _run_upserts(
         aggregated.writeStream.outputMode("update").foreachBatch(each_batch),
         f"{out}/checkpoint",
     )
-    schema = aggregated.select(key, *columns).schema
-    latest = _read_batches(spark, changes_path, schema).agg(F.max(BATCH)).first()[0]
+    return _compacted_table(spark, out, key, columns, aggregated.select(key, *columns).schema)
+
+
+def _compacted_table(
+    spark: SparkSession, out: str, key: str, columns: list[str], schema: T.StructType
+) -> DataFrame:
+    """The current table, after writing a snapshot if the last one is ``COMPACT_BATCHES`` old."""
+    latest = _read_batches(spark, f"{out}/changes", schema).agg(F.max(BATCH)).first()[0]
     if latest is not None and latest - _latest_snapshot(spark, out, schema)[1] >= COMPACT_BATCHES:
         compact_upserts(spark, out, key, columns, schema)
     return current_table(spark, out, key, columns, schema)
@@ -296,6 +313,76 @@ def stream_daily_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+TOP_PRODUCTS = 10
+_RANKING_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField(
+            "ranking",
+            T.ArrayType(
+                T.StructType([T.StructField("n", T.LongType()), T.StructField("asin", T.StringType())])
+            ),
+        ),
+    ]
+)
+
+
+def run_stream_top_products(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    k: int = TOP_PRODUCTS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """(day, rank, asin, reviews): the ``k`` most-reviewed products of every UTC day.
+
+    The checkpoint keeps a count for each day and product for good, as rows may come however late.
+    Counts only grow, so a day's new ranking is found among its last one and the products that the
+    batch has changed; no other counts are read. A change log keeps one row for each day and batch.
+    """
+    counts = (
+        review_stream(spark, source, max_files_per_trigger)
+        .groupBy(utc_date("unixReviewTime").alias("day"), "asin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    entry = F.struct("n", "asin")
+
+    def each_batch(changed: DataFrame, batch_id: int) -> None:
+        rows = changed.select("day", "asin", "n").persist()
+        try:
+            if path_exists(spark, f"{out}/changes"):
+                last = current_table(spark, out, "day", ["ranking"], _RANKING_SCHEMA, batch_id)
+                last = last.join(rows.select("day").distinct(), "day", "left_semi")
+                listed = last.select("day", F.inline("ranking")).select("day", "asin", "n")
+                known = rows.unionByName(listed).groupBy("day", "asin").agg(F.max("n").alias("n"))
+            else:
+                known = rows
+            best = Window.partitionBy("day").orderBy(F.col("n").desc(), "asin")
+            top = known.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            in_order = F.array_sort(F.collect_list(F.struct("rank", entry.alias("entry"))))
+            ranking = F.transform(in_order, lambda r: r["entry"]).alias("ranking")
+            _write_batch(top.groupBy("day").agg(ranking), f"{out}/changes", batch_id)
+        finally:
+            rows.unpersist()
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(each_batch), f"{out}/checkpoint")
+    table = _compacted_table(spark, out, "day", ["ranking"], _RANKING_SCHEMA)
+    return table.select("day", F.posexplode("ranking").alias("at", "entry")).select(
+        "day", (F.col("at") + 1).alias("rank"), "entry.asin", F.col("entry.n").alias("reviews")
+    )
+
+
+def stream_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most-reviewed products of every day, kept current from the review stream."""
+    from revscope.workspace import job_dir
+
+    return run_stream_top_products(
+        spark,
+        table_path(source_dir, "reviews"),
+        job_dir(spark, "stream_top_products", source_dir),
+    )
+
+
 # --- alerts and de-duplication ---------------------------------------------------------------
 
 ALERT_COLUMNS = ["reviewerID", "asin", "unixReviewTime", "overall"]
@@ -411,6 +498,16 @@ SELECT DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER) AS day
 FROM reviews GROUP BY 1
 """
 
+STREAM_TOP_PRODUCTS_SQL = """
+SELECT day, CAST(rank AS INTEGER) AS rank, asin, reviews
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY reviews DESC, asin COLLATE "binary")
+             AS rank
+      FROM (SELECT DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER) AS day, asin,
+                   count(*) AS reviews
+            FROM reviews GROUP BY ALL))
+WHERE rank <= 10
+"""
+
 STREAM_DANGLING_REVIEWS_SQL = """
 SELECT reviewerID, asin, unixReviewTime, overall FROM reviews
 WHERE asin NOT IN (SELECT asin FROM products WHERE asin IS NOT NULL)

@@ -6,10 +6,23 @@ import os
 import pytest
 from conftest import assert_same_rows, data_root
 
-from revscope.plans import catalog, encoding, graph, models, quality, ratings, reviewers, steps, text
+from revscope.plans import (
+    catalog,
+    encoding,
+    examples,
+    graph,
+    models,
+    quality,
+    ratings,
+    reviewers,
+    steps,
+    text,
+)
 from revscope.streaming import reviews as streams
 
-MODULES = [reviewers, catalog, ratings, quality, graph, text, encoding, models, steps, streams]
+MODULES = [
+    reviewers, catalog, ratings, quality, graph, text, encoding, models, steps, examples, streams
+]
 
 CASES = []
 for module in MODULES:

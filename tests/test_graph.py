@@ -1,12 +1,15 @@
-"""Edge table and connected components against brute-force Python over the raw tables."""
+"""Edge table, connected components and centrality against brute-force Python over the raw tables."""
 
 import ast
 import os
+from collections import Counter
 
+import numpy as np
 import pandas as pd
+import pytest
 from conftest import make_source
 
-from revscope.operators.graph import connected_components
+from revscope.operators.graph import centrality, connected_components
 from revscope.plans import graph
 
 
@@ -108,3 +111,68 @@ def test_neighbour_prices_with_many_empty_lists(spark):
     by_id = {r.asin: r for r in got}
     assert by_id["p0"].mean_price is None and by_id["p0"].listed == 0
     assert by_id["p1"].mean_price == 3.0
+
+
+def _solved_scores(nodes, links):
+    """Scores from the linear equations, solved densely."""
+    number = {n: i for i, n in enumerate(sorted(nodes))}
+    size = len(number)
+    passed = np.zeros((size, size))
+    for source, target in links:
+        passed[number[target], number[source]] = 1
+    out = passed.sum(axis=0)
+    passed = np.where(out > 0, passed / np.maximum(out, 1), 1 / size)
+    scores = np.linalg.solve(np.eye(size) - 0.85 * passed, np.full(size, 0.15 / size))
+    return {n: scores[i] for n, i in number.items()}
+
+
+def _assert_scores(rows, nodes, links):
+    want, arriving = _solved_scores(nodes, links), Counter(target for _, target in links)
+    assert {r[0] for r in rows} == set(nodes) and len(rows) == len(nodes)
+    for node, links_in, score in rows:
+        assert links_in == arriving[node]
+        assert abs(score - want[node]) <= 1e-3 * want[node]
+    assert abs(sum(r[2] for r in rows) - 1) < 1e-3
+
+
+def test_product_centrality_matches_solved_equations(spark, sf01):
+    products = _raw_products(sf01)
+    nodes = set(products["asin"])
+    links = {
+        (asin, target)
+        for asin, related in products[["asin", "related"]].itertuples(index=False)
+        for ids in (_decode(related) or {}).values()
+        for target in ids
+        if target in nodes and target != asin
+    }
+    _assert_scores(graph.product_centrality(spark, sf01).collect(), nodes, links)
+
+
+@pytest.mark.parametrize(
+    "links",
+    [
+        set(),
+        {("a", "b"), ("b", "a"), ("c", "a")},  # two nodes that pass everything to each other
+        {("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")},  # a chain that ends
+        {("a", "e"), ("b", "e"), ("c", "e"), ("e", "a")},
+    ],
+)
+def test_centrality_of_small_graphs(spark, links):
+    nodes = "abcde"
+    ids = spark.createDataFrame([(n,) for n in nodes], "id string")
+    rows = spark.createDataFrame(sorted(links), "source string, target string")
+    _assert_scores(centrality(ids, rows).collect(), nodes, links)
+
+
+def test_centrality_of_no_nodes(spark):
+    none = spark.createDataFrame([], "id string")
+    links = spark.createDataFrame([], "source string, target string")
+    assert centrality(none, links).collect() == []
+
+
+def test_recommendations_keep_few_candidates_before_the_shuffle(spark, sf01):
+    table = graph.recommended_products(
+        spark.read.parquet(f"{sf01}/reviews.parquet"), spark.read.parquet(f"{sf01}/products.parquet")
+    )
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan.split("WindowGroupLimit")[2]

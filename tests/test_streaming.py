@@ -137,3 +137,34 @@ def test_dedup_of_files_in_reverse_date_order(spark, sf01):
     distinct = streams.run_stream_review_dedup(spark, folder, out)
     assert distinct.count() == spark.read.parquet(
         os.path.join(sf01, "reviews.parquet")).distinct().count()
+
+
+def test_top_products_in_any_file_order_and_after_restarts(spark, sf01):
+    folder, chunks, schema = _landing(sf01, 4)
+    out = tempfile.mkdtemp(prefix="run-out-")
+    for number, chunk in enumerate(reversed(chunks)):  # the newest reviews come first
+        _drop(folder, chunk, schema, number)
+        if number != 1:
+            table = streams.run_stream_top_products(spark, folder, out, k=3, max_files_per_trigger=1)
+    raw = pd.read_parquet(os.path.join(sf01, "reviews.parquet"))
+    days = pd.to_datetime(raw["unixReviewTime"], unit="s").dt.date
+    counts = raw.groupby([days.rename("day"), "asin"]).size().rename("n").reset_index()
+    counts = counts.sort_values(["day", "n", "asin"], ascending=[True, False, True])
+    counts["rank"] = counts.groupby("day").cumcount() + 1
+    want = counts[counts["rank"] <= 3][["day", "rank", "asin", "n"]].itertuples(index=False, name=None)
+    assert sorted(tuple(r) for r in table.collect()) == sorted(want)
+
+
+def test_a_batch_written_again_does_not_read_its_first_try(spark, sf01):
+    folder, chunks, schema = _landing(sf01, 2)
+    out = tempfile.mkdtemp(prefix="run-out-")
+    _drop(folder, chunks[0], schema, 0)
+    before = streams.run_stream_top_products(spark, folder, out).collect()
+    # What a failed first try of the next batch may leave, made up for the test.
+    wrong = spark.createDataFrame(
+        [(before[0].day, [(10**6, "made up")])], streams._RANKING_SCHEMA
+    )
+    streams._write_batch(wrong, f"{out}/changes", 1)
+    _drop(folder, chunks[1], schema, 1)
+    table = streams.run_stream_top_products(spark, folder, out)
+    assert table.where("asin = 'made up'").count() == 0
