@@ -62,11 +62,11 @@ ENTROPY_CLASSES = (
     EntropyClass("entropy_base64", r"[A-Za-z0-9+/_-]{20,}", 3.64),
 )
 #: Long strings that are no secrets: words, numbers, names of joined words (with a number at the
-#: end), paths and hyphenated names, UUIDs.
+#: end), paths and hyphenated names, UUIDs. Possessive repeats take strings of any length.
 ALLOWED = (
     r"^[A-Za-z]?[a-z]+$|^[A-Z]+$|^[0-9]+$",
-    r"^[a-z]*([A-Z][a-z]+)*[0-9]{0,4}$",
-    r"^[/_-]*([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+)([/_-]+([A-Za-z]?[a-z]*|[A-Z]+|[0-9]+))+$",
+    r"^[a-z]*+(?:[A-Z][a-z]++)*+[0-9]{0,4}$",
+    r"^[/_-]*+(?:[0-9]++|[A-Z]{2,}+|[A-Za-z]?[a-z]*+)(?:[/_-]++(?:[0-9]++|[A-Z]{2,}+|[A-Za-z]?[a-z]*+))++$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
 )
 
@@ -119,23 +119,26 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     def count(char: Column, within: Column) -> Column:
         return F.length(within) - F.length(F.replace(within, char, F.lit("")))
 
-    def enter(state: Column, at: Column) -> Column:
-        """Add the character at ``at``; before that, drop the one a window earlier."""
-        full = at > window
-        held = F.substring(string, F.greatest(at - window, F.lit(1)), F.least(at - 1, F.lit(window)))
-        left = F.substring(string, at - window, F.lit(1))
-        leaving = count(left, held)
+    def enter(state: Column, char: Column) -> Column:
+        """Add a character; if the window is full, drop its first one before."""
+        held = state["held"]
+        full = F.length(held) == window
+        leaving = count(F.substring(held, 1, 1), held)
         total = state["total"] + F.when(full, weight(leaving - 1) - weight(leaving)).otherwise(0.0)
-        held = F.when(full, F.substring(held, F.lit(2), F.lit(window))).otherwise(held)
-        entering = count(F.substring(string, at, F.lit(1)), held)
+        held = F.when(full, F.substring(held, 2, window)).otherwise(held)
+        entering = count(char, held)
         total = total + weight(entering + 1) - weight(entering)
-        least = F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(total.alias("total"), least.alias("least"))
+        complete = F.length(held) == window - 1
+        least = F.when(complete, F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(
+            F.concat(held, char).alias("held"), total.alias("total"), least.alias("least")
+        )
 
-    most = float(window) * 64
     least = F.aggregate(
-        F.sequence(F.lit(1), F.length(string)),
-        F.struct(F.lit(0.0).alias("total"), F.lit(most).alias("least")),
+        F.split(string, ""),
+        F.struct(
+            F.lit("").alias("held"), F.lit(0.0).alias("total"), F.lit(float(window) * 64).alias("least")
+        ),
         enter,
         lambda state: state["least"],
     )
