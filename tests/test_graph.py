@@ -113,7 +113,7 @@ def test_neighbour_prices_with_many_empty_lists(spark):
     assert by_id["p1"].mean_price == 3.0
 
 
-def _solved_scores(nodes, links):
+def _solved_scores(nodes, links, damping):
     """Scores from the linear equations, solved densely."""
     number = {n: i for i, n in enumerate(sorted(nodes))}
     size = len(number)
@@ -122,12 +122,12 @@ def _solved_scores(nodes, links):
         passed[number[target], number[source]] = 1
     out = passed.sum(axis=0)
     passed = np.where(out > 0, passed / np.maximum(out, 1), 1 / size)
-    scores = np.linalg.solve(np.eye(size) - 0.85 * passed, np.full(size, 0.15 / size))
+    scores = np.linalg.solve(np.eye(size) - damping * passed, np.full(size, (1 - damping) / size))
     return {n: scores[i] for n, i in number.items()}
 
 
-def _assert_scores(rows, nodes, links):
-    want, arriving = _solved_scores(nodes, links), Counter(target for _, target in links)
+def _assert_scores(rows, nodes, links, damping=0.85):
+    want, arriving = _solved_scores(nodes, links, damping), Counter(target for _, target in links)
     assert {r[0] for r in rows} == set(nodes) and len(rows) == len(nodes)
     for node, links_in, score in rows:
         assert links_in == arriving[node]
@@ -161,7 +161,7 @@ def test_centrality_of_small_graphs(spark, links):
     nodes = "abcde"
     ids = spark.createDataFrame([(n,) for n in nodes], "id string")
     rows = spark.createDataFrame(sorted(links), "source string, target string")
-    _assert_scores(centrality(ids, rows).collect(), nodes, links)
+    _assert_scores(centrality(ids, rows, damping=0.5).collect(), nodes, links, damping=0.5)
 
 
 def test_centrality_of_no_nodes(spark):
