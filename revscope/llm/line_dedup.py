@@ -10,10 +10,12 @@ that adjoin them have enough characters together.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revscope.workspace import cut_lineage, table_path
+from revscope.workspace import cut_lineage, table_path, work_root
 
 #: One pair of lines in this many is no anchor.
 ANCHOR_GAP = 16
@@ -28,39 +30,48 @@ _LINE_GAP = r"[\x20\t\r\n](?:(?<=[.!?]\x20)|(?<=\n)|[\x20\t\r]*\n)"
 
 
 def line_chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, first, n_lines, digest) for every chunk.
+    """(doc_id, first, n_lines, n_chars, last_chars, content) for every chunk.
 
-    ``documents`` has (doc_id, text). The digest is taken from the hashes of the chunk's lines,
-    without the white space at their ends. Chunks have two lines or more and overlap by the line
-    that they share; a document's start and end count as anchors.
+    ``documents`` has (doc_id, text). ``content`` is the chunk's lines without the white space at
+    their ends; ``last_chars`` is the length of its last line. Chunks have two lines or more and
+    overlap by the line that they share; a document's start and end count as anchors.
     """
-    hashed = _lines(documents).select(
-        "doc_id", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")
+    text = F.rtrim("text", F.lit(" \t\r"))
+    lines = documents.select("doc_id", F.split(text, _LINE_GAP, -1).alias("lines"))
+    hashed = lines.select(
+        "doc_id", "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")
     )
 
     def is_anchor(at: Column) -> Column:
         rolling = F.xxhash64(F.get("hashes", at), F.get("hashes", at + 1))
         return (at == 0) | (F.pmod(rolling, F.lit(ANCHOR_GAP)) != 0)
 
-    pairs = F.sequence(F.lit(0), F.size("hashes") - 2)
-    cut = hashed.select("doc_id", "hashes", F.filter(pairs, is_anchor).alias("anchors"))
+    # A filter on the number of lines would split every text twice.
+    pairs = F.when(F.size("lines") > 1, F.sequence(F.lit(0), F.size("lines") - 2))
+    cut = hashed.select("doc_id", "lines", F.filter(pairs, is_anchor).alias("anchors"))
 
     def chunk(first: Column, number: Column) -> Column:
-        end = F.coalesce(F.get("anchors", number + 1) + 1, F.size("hashes"))
+        end = F.coalesce(F.get("anchors", number + 1) + 1, F.size("lines"))
         return F.struct(
             first.alias("first"),
             (end - first).alias("n_lines"),
-            F.xxhash64(F.slice("hashes", first + 1, end - first)).alias("digest"),
+            F.length(F.get("lines", end - 1)).alias("last_chars"),
+            F.array_join(F.slice("lines", first + 1, end - first), "\n").alias("content"),
         )
 
-    chunks = F.explode(F.transform("anchors", chunk)).alias("chunk")
-    return cut.select("doc_id", chunks).select("doc_id", "chunk.*")
+    chunks = F.transform("anchors", chunk)
+    return (
+        cut.select("doc_id", F.explode(chunks).alias("chunk"))
+        .select("doc_id", "chunk.*")
+        .withColumn("n_chars", F.length("content"))
+    )
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, lines) of the documents with two lines or more."""
-    lines = F.split(F.rtrim("text", F.lit(" \t\r")), _LINE_GAP, -1)
-    return documents.select("doc_id", lines.alias("lines")).where(F.size("lines") > 1)
+def _written(table: DataFrame) -> DataFrame:
+    """The table, written to the shared folder as Parquet, which is far smaller than a checkpoint."""
+    path = f"{work_root(table.sparkSession)}/revscope/line_chunks/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def repeated_chunks(documents: DataFrame) -> DataFrame:
@@ -68,46 +79,23 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
 
     The first copy is the one in the document with the smallest id, and there the first. As
     chunks overlap, a line of a first copy may go with another chunk, whose first copy holds it.
-    Only chunks whose digest repeats get a text, to be compared byte by byte; chunks that share a
-    digest but not their text stay.
     """
-    places = cut_lineage(line_chunks(documents))
+    chunks = line_chunks(documents).withColumn("digest", F.xxhash64("content"))
+    places = _written(chunks.drop("content"))
     often = cut_lineage(
         places.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
     )
     if often.count() <= BROADCAST_DIGESTS:
         often = F.broadcast(often)
-    repeated = places.join(often, "digest")
-    wanted = repeated.groupBy("doc_id").agg(
-        F.collect_set(F.struct("digest", "first", "n_lines")).alias("chunks")
-    )
-
-    def with_text(chunk: Column) -> Column:
-        lines = F.slice("lines", chunk["first"] + 1, chunk["n_lines"])
-        return F.struct(
-            chunk["digest"].alias("digest"),
-            chunk["first"].alias("first"),
-            F.array_join(lines, "\n").alias("content"),
-        )
-
-    texts = _lines(documents).join(wanted, "doc_id")
-    texts = texts.select("doc_id", F.explode(F.transform("chunks", with_text)).alias("chunk"))
-    equal = (
-        texts.select("doc_id", "chunk.*")
+    # Grouping by the content itself is the byte comparison.
+    stays = (
+        chunks.join(often, "digest")
         .groupBy("digest", "content")
         .agg(F.min(F.struct("doc_id", "first")).alias("stays"))
-        .groupBy("digest")
-        .agg(
-            F.count(F.lit(1)).alias("texts"),
-            F.min("stays").alias("stays"),
-            F.min(F.length("content")).alias("n_chars"),
-            F.min(F.length(F.substring_index("content", "\n", -1))).alias("last_chars"),
-        )
-        .where("texts = 1")
     )
     return (
-        repeated.join(equal, "digest")
-        .where(F.struct("doc_id", "first") != F.col("stays"))
+        places.join(often, "digest")
+        .join(stays.select("stays.*"), ["doc_id", "first"], "left_anti")
         .select("doc_id", "first", "n_lines", "n_chars", "last_chars")
         .distinct()
     )
