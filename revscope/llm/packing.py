@@ -30,6 +30,7 @@ END_ID = 1
 MERGE_TASKS = 2048
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 CACHED_CHUNKS = 400_000
+SPECIAL_TOKEN, SPECIAL_ID = "<|endoftext|>", 50256
 #: The vocabulary's published split pattern.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -51,6 +52,7 @@ class TokenBytes(dict):
     """
 
     _space_run = re.compile(r"\s \s")
+    _special = SPECIAL_ID.to_bytes(4, "little")
 
     def __init__(self, ranks_path: str):
         import tiktoken
@@ -72,6 +74,10 @@ class TokenBytes(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        """The text's ids; the vocabulary's one special token counts as itself wherever it stands."""
+        return self._special.join(map(self._encode_plain, text.split(SPECIAL_TOKEN)))
+
+    def _encode_plain(self, text: str) -> bytes:
         if self._space_run.search(text):
             return self._encode(text)
         first, *rest = text.split(" ")
