@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm import decontamination, exact_dedup, jaccard_join, language, packing
-from revscope.workspace import job_dir, table_path
+from revscope.workspace import job_dir, remove_folder, table_path
 
 
 def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -27,7 +27,13 @@ def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose text is of no known language."""
+    """Drop documents whose text is of no known language.
+
+    The languages are those of the column ``lang``. If no document names one, there is nothing to
+    tell languages by, and all documents stay.
+    """
+    if not docs.where("lang IS NOT NULL AND text IS NOT NULL").limit(1).count():
+        return docs
     found = language.document_languages(docs)
     return _only(docs, found.where(F.col("lang") == language.UNKNOWN), "left_anti")
 
@@ -66,11 +72,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``source_dir``; returns the packed pieces."""
+    """Apply all stages to the documents of ``source_dir``; returns the packed pieces.
+
+    A stage's documents are removed as soon as the next one has written its own.
+    """
     folder = f"{job_dir(spark, 'corpus_pipeline', source_dir)}/{uuid.uuid4().hex}"
     docs = spark.read.parquet(table_path(source_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, source_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
     return docs
