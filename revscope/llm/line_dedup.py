@@ -25,8 +25,19 @@ LEAST_CHARS = 40
 BROADCAST_DIGESTS = 1_000_000
 #: Splitting here keeps every character, so a text's lines joined together are the text again.
 _LINE_END = r"(?<=[\n\x20])(?:(?<=\n)|(?<=[.!?]\x20))"
-#: The same places, with the white space at the lines' ends, which may differ between copies.
-_LINE_GAP = r"[\x20\t\r\n](?:(?<=[.!?]\x20)|(?<=\n)|[\x20\t\r]*\n)"
+
+
+def _broken_text() -> Column:
+    """``text`` with a line break at each place of ``_LINE_END``, and no white space before it.
+
+    White space at the ends of lines may differ between copies. Plain replacements and a split at
+    a single character take a small part of the time of splitting by a pattern.
+    """
+    text = F.rtrim("text", F.lit(" \t\r"))
+    for mark in ".!?":
+        text = F.replace(text, F.lit(mark + " "), F.lit(mark + "\n"))
+    padded = text.contains(" \n") | text.contains("\t\n") | text.contains("\r\n")
+    return F.when(padded, F.regexp_replace(text, r"[\x20\t\r]+\n", "\n")).otherwise(text)
 
 
 def line_chunks(documents: DataFrame) -> DataFrame:
@@ -36,8 +47,7 @@ def line_chunks(documents: DataFrame) -> DataFrame:
     their ends; ``last_chars`` is the length of its last line. Chunks have two lines or more and
     overlap by the line that they share; a document's start and end count as anchors.
     """
-    text = F.rtrim("text", F.lit(" \t\r"))
-    lines = documents.select("doc_id", F.split(text, _LINE_GAP, -1).alias("lines"))
+    lines = documents.select("doc_id", F.split(_broken_text(), "\n", -1).alias("lines"))
     hashed = lines.select(
         "doc_id", "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")
     )
@@ -46,23 +56,24 @@ def line_chunks(documents: DataFrame) -> DataFrame:
         rolling = F.xxhash64(F.get("hashes", at), F.get("hashes", at + 1))
         return (at == 0) | (F.pmod(rolling, F.lit(ANCHOR_GAP)) != 0)
 
-    # A filter on the number of lines would split every text twice.
     pairs = F.when(F.size("lines") > 1, F.sequence(F.lit(0), F.size("lines") - 2))
     cut = hashed.select("doc_id", "lines", F.filter(pairs, is_anchor).alias("anchors"))
-
-    def chunk(first: Column, number: Column) -> Column:
-        end = F.coalesce(F.get("anchors", number + 1) + 1, F.size("lines"))
-        return F.struct(
-            first.alias("first"),
-            (end - first).alias("n_lines"),
-            F.length(F.get("lines", end - 1)).alias("last_chars"),
-            F.array_join(F.slice("lines", first + 1, end - first), "\n").alias("content"),
-        )
-
-    chunks = F.transform("anchors", chunk)
+    # Chunks are made after the explode, where Spark compiles the functions on them. The plain
+    # explode would add a filter on the number of anchors, which splits every text twice.
+    end = F.coalesce(F.get("anchors", F.col("number") + 1) + 1, F.size("lines"))
     return (
-        cut.select("doc_id", F.explode(chunks).alias("chunk"))
-        .select("doc_id", "chunk.*")
+        cut.select("*", F.posexplode_outer("anchors").alias("number", "first"))
+        .where(F.col("first").isNotNull())
+        .withColumn("end", end)
+        .select(
+            "doc_id",
+            "first",
+            (F.col("end") - F.col("first")).alias("n_lines"),
+            F.length(F.get("lines", F.col("end") - 1)).alias("last_chars"),
+            F.array_join(
+                F.slice("lines", F.col("first") + 1, F.col("end") - F.col("first")), "\n"
+            ).alias("content"),
+        )
         .withColumn("n_chars", F.length("content"))
     )
 
