@@ -3,9 +3,10 @@
 The first filter of the cascade holds the listed hosts. Some other hosts of the corpus pass it by
 chance; the second filter holds those, the third the listed hosts that pass the second, and so
 on until none is left. As the cascade is built over every host in the corpus, the level at which
-a host first fails tells exactly whether it is listed, at about two bytes a listed host and
-without a join. Large lists are split by a hash of the host into parts, so that no task needs
-more than ``PART_BYTES`` of filters at a time.
+a host first fails tells exactly whether it is listed, at about two bytes a listed host. No page
+is joined with the list: only the few hosts that pass the first filter are compared with it, once.
+Large lists are split by a hash of the host into parts, so that no task needs more than
+``PART_BYTES`` of filters at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from revscope.workspace import cut_lineage, table_path
 FIRST_BITS = 8
 LATER_BITS = 3
 PART_BYTES = 256 << 20
-#: Site names with one of these words are listed: gambling, adult and spam sites.
+#: So many neighbouring bits of a filter are packed by one task.
+PACKED_BITS = 1 << 20
+#: Without a list, site names with one of these words are listed: gambling, adult and spam sites.
 LISTED_WORDS = ("adult", "bets", "casino", "poker", "porn", "spam", "xxx")
 #: (host and subdomains, start of the path, verdict)
 RULES = (
@@ -72,40 +75,59 @@ class Cascade:
     levels: list[tuple[np.ndarray, int]]
 
 
+def _filter_bits(keys: DataFrame, level: int, size: int, hashes: int) -> np.ndarray:
+    """The filter of ``size`` bits that holds the keys, packed into bytes by the executors."""
+
+    def pack(block: tuple[int], bits: pd.DataFrame) -> pd.DataFrame:
+        held = np.zeros(min(PACKED_BITS, size - int(block[0]) * PACKED_BITS), np.uint8)
+        held[bits["bit"].to_numpy() % PACKED_BITS] = 1
+        packed = np.packbits(held, bitorder="little").tobytes()
+        return pd.DataFrame({"block": [block[0]], "packed": [packed]})
+
+    blocks = (
+        keys.select(F.explode(_bits(F.col("key"), level, size, hashes)).alias("bit"))
+        .groupBy(F.floor(F.col("bit") / PACKED_BITS).alias("block"))
+        .applyInPandas(pack, "block long, packed binary")
+    )
+    out = np.zeros(size // 8, np.uint8)
+    for block, packed in blocks.toLocalIterator():
+        first = block * PACKED_BITS // 8
+        out[first : first + len(packed)] = np.frombuffer(packed, np.uint8)
+    return out
+
+
 def _passes(keys: DataFrame, level: int, bits: np.ndarray, hashes: int) -> DataFrame:
     """The keys that a filter lets through."""
     shared = keys.sparkSession.sparkContext.broadcast(bits)
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).flatten().to_numpy().reshape(-1, hashes)
+            at = batch.column(1).flatten().to_numpy().reshape(-1, hashes)
             held = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
             yield batch.filter(pa.array(held.all(axis=1)))
 
-    places = _bits(F.col("key"), level, 8 * len(bits), hashes)
-    placed = keys.select("key", "listed", places.alias("at"))
-    return placed.mapInArrow(test, "key string, listed boolean, at array<long>").drop("at")
+    placed = keys.select("key", _bits(F.col("key"), level, 8 * len(bits), hashes).alias("at"))
+    return placed.mapInArrow(test, "key string, at array<long>").drop("at")
+
 
+def build_cascade(listed: DataFrame, corpus: DataFrame) -> Cascade:
+    """The cascade that tells for each key of the corpus whether it is listed.
 
-def build_cascade(keys: DataFrame) -> Cascade:
-    """The cascade that tells listed from other keys; ``keys`` has distinct (key, listed) rows."""
+    Both tables have one column ``key`` of distinct values. Either may hold keys that the other
+    lacks.
+    """
     levels: list[tuple[np.ndarray, int]] = []
-    inside, rest = keys.where("listed"), keys.where("not listed")
+    inside, rest = listed, corpus
     while n := inside.count():
         # Levels take turns between listed keys and others, each smaller than the last.
         hashes, per_key = (5, FIRST_BITS) if not levels else (2, LATER_BITS)
         size = 8 * max(8, -(-n * per_key // 8))
-        level = len(levels)
-        words = (
-            inside.select(F.explode(_bits(F.col("key"), level, size, hashes)).alias("bit"))
-            .groupBy(F.shiftright("bit", 3).alias("byte"))
-            .agg(F.expr("bit_or(shiftleft(1, cast(pmod(bit, 8) AS int)))").alias("bits"))
-            .toPandas()
-        )
-        bits = np.zeros(size // 8, np.uint8)
-        bits[words["byte"].to_numpy()] = words["bits"].to_numpy()
+        bits = _filter_bits(inside, len(levels), size, hashes)
+        passing = _passes(rest, len(levels), bits, hashes)
+        if not levels:
+            passing = passing.join(listed, "key", "left_anti")
         levels.append((bits, hashes))
-        inside, rest = cut_lineage(_passes(rest, level, bits, hashes)), inside
+        inside, rest = cut_lineage(passing), inside
     return Cascade(levels)
 
 
@@ -126,24 +148,24 @@ def _cascade_test(shared: Broadcast, level_hashes: list[int]):
     return is_listed
 
 
-def flag_listed(table: DataFrame, key_column: str, listed: Column, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether the row's key is listed.
+def flag_listed(table: DataFrame, key_column: str, listed: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether the row's key is in the first column of ``listed``.
 
-    ``listed`` is the condition on the key that makes the list; it is evaluated once for each
-    distinct key of the table. A NULL key isn't listed.
+    The list may be of any size, name keys that the table lacks and repeat keys. A NULL key isn't
+    listed.
     """
     spark = table.sparkSession
-    keys = cut_lineage(
-        table.select(F.col(key_column).alias("key"))
-        .where(F.col("key").isNotNull())
-        .distinct()
-        .select("key", F.coalesce(listed, F.lit(False)).alias("listed"))
-    )
-    parts = 1 + keys.where("listed").count() * 2 * FIRST_BITS // (8 * PART_BYTES)
+
+    def keys_of(rows: DataFrame, column: str) -> DataFrame:
+        keys = rows.select(F.col(column).cast("string").alias("key"))
+        return cut_lineage(keys.where(F.col("key").isNotNull()).distinct())
+
+    known, corpus = keys_of(listed, listed.columns[0]), keys_of(table, key_column)
+    parts = 1 + known.count() * 2 * FIRST_BITS // (8 * PART_BYTES)
     part_of = F.pmod(F.xxhash64(F.lit("part"), F.col("key")), F.lit(parts))
     out = None
     for part in range(parts):
-        cascade = build_cascade(keys.where(part_of == part))
+        cascade = build_cascade(known.where(part_of == part), corpus.where(part_of == part))
         shared = spark.sparkContext.broadcast([bits for bits, _ in cascade.levels])
         is_listed = _cascade_test(shared, [hashes for _, hashes in cascade.levels])
         own = table
@@ -160,29 +182,36 @@ def flag_listed(table: DataFrame, key_column: str, listed: Column, flag: str) ->
     return out
 
 
+def hosts_with_words(hosts: DataFrame, words: Sequence[str] = LISTED_WORDS) -> DataFrame:
+    """The distinct values of ``host`` of which a part between dots and hyphens is a listed word."""
+    parts = F.split("host", r"[.\-]")
+    known = F.array(*map(F.lit, words)).cast("array<string>")
+    return hosts.select("host").distinct().where(F.arrays_overlap(parts, known))
+
+
 def judge_urls(
     pages: DataFrame,
+    listed: DataFrame | None = None,
     id_column: str = "page_id",
     url_column: str = "url",
     rules: Sequence[tuple[str, str, str]] = RULES,
-    listed_words: Sequence[str] = LISTED_WORDS,
 ) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict and listed.
 
     The longest rule that fits decides; without one, hosts of the block list are blocked and all
-    others allowed. A host is listed if a word of its name, between dots and hyphens, is one of
-    ``listed_words``. A NULL address or one without ``://`` has an empty host and path, which no
-    rule fits and no list holds. Repeated rows are judged each time.
+    others allowed. The list is the first column of ``listed``, with hosts in lower case; without
+    a table, it is made of the pages' own hosts by :func:`hosts_with_words`. A NULL address or
+    one without ``://`` has an empty host and path, which no rule fits. Repeated rows are judged
+    each time.
     """
     parsed = pages.select(
         F.col(id_column).alias("page_id"),
         url_host(F.col(url_column)).alias("host"),
         url_path(F.col(url_column)).alias("path"),
     )
-    words = F.array(*map(F.lit, listed_words)).cast("array<string>")
-    flagged = flag_listed(
-        parsed, "host", F.arrays_overlap(F.split("key", r"[.\-]"), words), "listed"
-    )
+    if listed is None:
+        listed = hosts_with_words(parsed)
+    flagged = flag_listed(parsed, "host", listed, "listed")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_list = F.when(F.col("listed"), "block").otherwise("allow")
     return flagged.withColumn("_found", rule).select(
