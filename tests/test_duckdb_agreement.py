@@ -16,12 +16,14 @@ from revscope.plans import (
     ratings,
     reviewers,
     steps,
+    tastes,
     text,
 )
 from revscope.streaming import reviews as streams
 
 MODULES = [
-    reviewers, catalog, ratings, quality, graph, text, encoding, models, steps, examples, streams
+    reviewers, catalog, ratings, quality, graph, text, encoding, models, steps, examples, streams,
+    tastes,
 ]
 
 CASES = []
