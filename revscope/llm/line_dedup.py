@@ -25,6 +25,8 @@ LEAST_CHARS = 40
 BROADCAST_DIGESTS = 1_000_000
 #: Splitting here keeps every character, so a text's lines joined together are the text again.
 _LINE_END = r"(?<=[\n\x20])(?:(?<=\n)|(?<=[.!?]\x20))"
+#: Marks the ends of lines in texts that don't hold this character themselves.
+_MARK = "\x01"
 
 
 def _broken_text() -> Column:
@@ -40,6 +42,15 @@ def _broken_text() -> Column:
     return F.when(padded, F.regexp_replace(text, r"[\x20\t\r]+\n", "\n")).otherwise(text)
 
 
+def _lines() -> Column:
+    """The lines of ``text``, which joined together are the text again."""
+    marked = F.replace("text", F.lit("\n"), F.lit("\n" + _MARK))
+    for mark in ".!?":
+        marked = F.replace(marked, F.lit(mark + " "), F.lit(mark + " " + _MARK))
+    by_pattern = F.split("text", _LINE_END, -1)
+    return F.when(F.contains("text", F.lit(_MARK)), by_pattern).otherwise(F.split(marked, _MARK, -1))
+
+
 def line_chunks(documents: DataFrame) -> DataFrame:
     """(doc_id, first, n_lines, n_chars, last_chars, content) for every chunk.
 
@@ -148,9 +159,7 @@ def remove_repeated_lines(
         .groupBy("doc_id")
         .agg(F.collect_set("at").alias("removed"))
     )
-    kept = F.filter(
-        F.split("text", _LINE_END, -1), lambda line, at: ~F.array_contains("removed", at)
-    )
+    kept = F.filter(_lines(), lambda line, at: ~F.array_contains("removed", at))
     changed = F.col("removed").isNotNull()
     return texts.join(removed, "doc_id", "left").select(
         "doc_id",
