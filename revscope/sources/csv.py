@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: A file with line breaks inside fields can't be split, so one task reads it whole.
+ROWS_PER_FILE = 50_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Export ``df`` as CSV with a header, quoting where needed and doubling inner quotes."""
+    """Export ``df`` as CSV with a header, quoting where needed and doubling inner quotes.
+
+    No file holds more than ``ROWS_PER_FILE`` rows, so many tasks can share the reading of a large
+    export even if its fields hold line breaks.
+    """
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

@@ -50,3 +50,13 @@ def test_missing_tokens_are_null(spark):
         spark, path, spark.createDataFrame([], "name string, price double").schema, missing=["NA"])
     assert sorted(rows.collect(), key=repr) == [("a", None), (None, 2.5)]
     assert misfits.first()[0] == 0
+
+
+def test_large_exports_are_read_by_several_tasks(spark):
+    path = tempfile.mkdtemp(prefix="run-csv-")
+    rows = spark.range(0, 120_000, 1, 1).select(F.format_string("line %d\nbreak", "id").alias("text"))
+    write_csv(rows, path)
+    got = read_csv_inferred(spark, path, multi_line=True)
+    sizes = got.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in sizes) == 120_000
+    assert max(r["count"] for r in sizes) <= 50_000
