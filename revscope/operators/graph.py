@@ -135,14 +135,26 @@ def _all_stars(e: DataFrame) -> bool:
     return nodes.where("up > 1 OR (up = 1 AND down = 1)").limit(1).count() == 0
 
 
+def named_pairs(products: DataFrame) -> DataFrame:
+    """(source, target) for each pair of different ids where any list of the source names the target.
+
+    ``products`` must hold one row per asin. All lists of a product stand in its row, so pairs are
+    made distinct there, without a shuffle.
+    """
+    lists = F.filter(F.map_values("related_map"), lambda ids: ids.isNotNull())
+    others = F.array_remove(F.array_distinct(F.flatten(lists)), F.col("asin"))
+    return with_decoded(products, {"related": "related_map"}).select(
+        F.col("asin").alias("source"), F.explode(others).alias("target")
+    )
+
+
 def catalog_links(products: DataFrame) -> DataFrame:
     """(source, target) for each pair of different products where any list of one names the other.
 
     ``products`` must hold one row per asin.
     """
     ids = products.select(F.col("asin").alias("target"))
-    named = all_related_ids(products).where(F.col("source") != F.col("target")).distinct()
-    return named.join(ids, "target", "left_semi").select("source", "target")
+    return named_pairs(products).join(ids, "target", "left_semi").select("source", "target")
 
 
 def centrality(
@@ -153,41 +165,54 @@ def centrality(
     A score is ``(1 - damping) / n`` plus ``damping`` times what arrives: every node passes its
     score on in equal parts to the nodes that it links to, or to all nodes if it has no link.
     ``nodes`` has one column ``id`` without repeats; ``links`` has distinct (source, target)
-    pairs of different nodes. Scores sum to 1.
+    pairs of different ids, of which those between two nodes count. Scores sum to 1.
 
     The scores are the sum of a series: what arrives after no step, one step, two, and so on. Each
     round adds a term. Passing on keeps order, so once every node's term lies between ``least``
     and ``most`` times its last one, all later terms do too, and the rest of the series lies
     between two geometric ones. Rounds stop when these differ by less than ``tolerance`` of every
-    score, or when less than that can be left for any node. Each round is one join and one aggregation over the links, written to the checkpoint
-    folder; the driver sees four numbers of it.
+    score, or when less than that can be left for any node.
+
+    Links hold numbers in place of ids and are dealt by source once, then kept on the executors.
+    So a round moves the nodes and, from each task, one sum for each node that it reaches, but no
+    links. Its result is written to the checkpoint folder; the driver sees four numbers of it. The
+    links that leave one node lie in one task.
     """
     from revscope.workspace import cut_lineage
 
-    links_out = links.groupBy(F.col("source").alias("id")).agg(F.count(F.lit(1)).alias("links_out"))
-    links_in = links.groupBy(F.col("target").alias("id")).agg(F.count(F.lit(1)).alias("links_in"))
-    n = nodes.count()
+    # Kept, as another run of the plan could number the nodes otherwise.
+    ids = cut_lineage(nodes.select("id", F.monotonically_increasing_id().alias("node")))
+    n = ids.count()
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (
+        links.join(ids.select(F.col("id").alias("source"), F.col("node").alias("from")), "source")
+        .join(ids.select(F.col("id").alias("target"), F.col("node").alias("to")), "target")
+        .select("from", "to")
+        .repartition(partitions, "from")
+        .persist()
+    )
+    links_out = links.groupBy(F.col("from").alias("node")).agg(F.count(F.lit(1)).alias("links_out"))
+    links_in = links.groupBy(F.col("to").alias("node")).agg(F.count(F.lit(1)).alias("links_in"))
     start = F.lit((1 - damping) / max(n, 1))
     state = cut_lineage(
-        nodes.join(links_out, "id", "left")
-        .join(links_in, "id", "left")
-        .select("id", "links_in", "links_out", start.alias("total"), start.alias("term"))
+        ids.join(links_out, "node", "left")
+        .join(links_in, "node", "left")
+        .select("node", "links_in", "links_out", start.alias("total"), start.alias("term"))
     )
-    links = cut_lineage(links)
     unlinked = F.sum(F.when(F.col("links_out").isNull(), F.col("term")))
     lost, left = state.agg(unlinked).first()[0] or 0.0, damping
     while True:
         part = (F.col("term") / F.col("links_out")).alias("part")
-        passed = state.select(F.col("id").alias("source"), part)
+        passed = state.where("links_out > 0").select(F.col("node").alias("from"), part)
         arrived = (
-            links.join(passed, "source")
-            .groupBy(F.col("target").alias("id"))
+            links.join(passed, "from")
+            .groupBy(F.col("to").alias("node"))
             .agg(F.sum("part").alias("arrived"))
         )
         term = damping * (F.coalesce("arrived", F.lit(0.0)) + F.lit(lost / max(n, 1)))
         state = cut_lineage(
-            state.join(arrived, "id", "left").select(
-                "id",
+            state.join(arrived, "node", "left").select(
+                "node",
                 "links_in",
                 "links_out",
                 (F.col("total") + term).alias("total"),
@@ -214,7 +239,8 @@ def centrality(
         if left <= tolerance * (1 - damping) / n:
             rest = 0.0
             break
-    return state.select(
+    links.unpersist()
+    return state.join(ids, "node").select(
         "id",
         F.coalesce("links_in", F.lit(0)).alias("links_in"),
         (F.col("total") + F.col("term") * rest).alias("score"),

@@ -99,7 +99,7 @@ def product_centrality_table(products: DataFrame) -> DataFrame:
     """(asin, links_in, score): each product's standing among those whose lists name it."""
     distinct = distinct_products(products)
     ids = distinct.select(F.col("asin").alias("id"))
-    scores = graph.centrality(ids, graph.catalog_links(distinct))
+    scores = graph.centrality(ids, graph.named_pairs(distinct))
     return scores.select(F.col("id").alias("asin"), "links_in", "score")
 
 

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from conftest import make_source
 
+from revscope import workspace
 from revscope.operators.graph import centrality, connected_components
 from revscope.plans import graph
 
@@ -164,6 +165,39 @@ def test_centrality_of_small_graphs(spark, links):
     _assert_scores(centrality(ids, rows, damping=0.5).collect(), nodes, links, damping=0.5)
 
 
+def _depth(line):
+    return len(line) - len(line.lstrip(" :+-"))
+
+
+def test_centrality_rounds_leave_the_links_in_place(spark, monkeypatch):
+    plans, cut_lineage = [], workspace.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(workspace, "cut_lineage", noted)
+    no_broadcasts = ("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ids = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "b"), ("a", "unknown")]
+    links_df = spark.createDataFrame(links, "source string, target string")
+    spark.conf.set(*no_broadcasts)
+    try:
+        rows = centrality(ids, links_df).collect()
+    finally:
+        spark.conf.unset(no_broadcasts[0])
+    _assert_scores(rows, "abc", set(links[:4]))
+    plan = plans[-1]
+    at = next(i for i, line in enumerate(plan) if "InMemoryTableScan" in line)
+    above, depth = [], _depth(plan[at])
+    for line in reversed(plan[:at]):
+        if _depth(line) < depth:
+            above.append(line)
+            depth = _depth(line)
+    join = next(i for i, line in enumerate(above) if "Join" in line)
+    assert not any("Exchange" in line for line in above[:join])
+
+
 def test_centrality_of_no_nodes(spark):
     none = spark.createDataFrame([], "id string")
     links = spark.createDataFrame([], "source string, target string")
