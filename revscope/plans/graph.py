@@ -11,7 +11,7 @@ from revscope.operators.profile import moments
 from revscope.plans import sql_fragments as q
 from revscope.sources.sinks import write_table
 from revscope.sources.tables import distinct_products, read_products, read_reviews
-from revscope.workspace import job_dir
+from revscope.workspace import cut_lineage, job_dir
 
 
 def related_edges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,29 +109,53 @@ def product_centrality(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(table, job_dir(spark, "product_centrality", source_dir))
 
 
+#: Candidates of a reviewer with more products than this are counted by several tasks.
+PRODUCTS_PER_TASK = 10_000
+
+
 def recommended_products(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """(reviewerID, rank, asin, score): up to ``k`` products that a reviewer hasn't reviewed.
 
     ``score`` counts the reviewer's products whose related lists name the recommended one; ties
-    go to the smaller asin. What was reviewed is counted in the same grouping as the candidates,
-    as a mark that removes them. Each task keeps the best ``k`` candidates of a reviewer before
-    they meet in one place, so a reviewer of very many products fills no task.
+    go to the smaller asin. Products are numbered in the order of their asins, and each reviewed
+    one travels to its reviewer's task with the numbers that it names as one row. What was reviewed
+    is counted in the same grouping as the candidates, as a mark that removes them. A reviewer of
+    very many products is dealt over several tasks by candidate, and each keeps its best ``k``
+    before they meet in one place.
     """
+    distinct = distinct_products(products)
+    in_order = distinct.select("asin").orderBy("asin")
+    # Kept, as another run of the plan could number the products otherwise.
+    ids = cut_lineage(in_order.select("asin", F.monotonically_increasing_id().alias("node")))
+    named = (
+        graph.named_pairs(distinct)
+        .join(ids.withColumnRenamed("asin", "target"), "target")
+        .groupBy(F.col("source").alias("asin"))
+        .agg(F.collect_list("node").alias("named"))
+    )
     reviewed = reviews.select("reviewerID", "asin").distinct()
-    links = graph.catalog_links(distinct_products(products))
-    named = reviewed.join(links, reviewed["asin"] == links["source"]).select(
-        "reviewerID", F.col("target").alias("asin"), F.lit(1).alias("named"), F.lit(0).alias("own")
+    tasks = F.ceil(F.count(F.lit(1)) / PRODUCTS_PER_TASK)
+    busy = reviewed.groupBy("reviewerID").agg(tasks.alias("tasks")).where("tasks > 1")
+    own_first = F.concat(F.array("node"), F.coalesce("named", F.array().cast("array<bigint>")))
+    lists = ids.join(named, "asin", "left").select("asin", own_first.alias("nodes"))
+    dealt = (
+        reviewed.join(lists, "asin")
+        .join(F.broadcast(busy), "reviewerID", "left")
+        .withColumn("tasks", F.coalesce("tasks", F.lit(1)))
+        .withColumn("parts", F.array_distinct(F.transform("nodes", lambda n: n % F.col("tasks"))))
+        .select("reviewerID", "nodes", "tasks", F.explode("parts").alias("part"))
+        .repartition("reviewerID", "part")
     )
-    own = reviewed.select("reviewerID", "asin", F.lit(0).alias("named"), F.lit(1).alias("own"))
     candidates = (
-        named.unionByName(own)
-        .groupBy("reviewerID", "asin")
-        .agg(F.sum("named").alias("score"), F.max("own").alias("own"))
-        .where("own = 0")
+        dealt.select("reviewerID", "part", "tasks", F.posexplode("nodes").alias("position", "node"))
+        .where(F.col("node") % F.col("tasks") == F.col("part"))
+        .groupBy("reviewerID", "part", "node")
+        .agg(F.count(F.lit(1)).alias("score"), F.min("position").alias("first"))
+        .where("first > 0")
     )
-    best = Window.partitionBy("reviewerID").orderBy(F.col("score").desc(), "asin")
+    best = Window.partitionBy("reviewerID").orderBy(F.col("score").desc(), "node")
     ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("reviewerID", "rank", "asin", "score")
+    return ranked.join(ids, "node").select("reviewerID", "rank", "asin", "score")
 
 
 def reviewer_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:

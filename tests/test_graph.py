@@ -210,3 +210,15 @@ def test_recommendations_keep_few_candidates_before_the_shuffle(spark, sf01):
     )
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan.split("WindowGroupLimit")[2]
+
+
+def test_candidates_are_counted_where_their_reviewer_is_dealt_to(spark, sf01, monkeypatch):
+    reviews, products = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("reviews", "products"))
+    table = graph.recommended_products(reviews, products)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    counted = plan.rpartition("WindowGroupLimit")[2].partition("posexplode")
+    assert counted[1] and "Exchange" not in counted[0]
+    # Reviewers of many products are dealt over several tasks, with the same outcome.
+    want = sorted(table.collect())
+    monkeypatch.setattr(graph, "PRODUCTS_PER_TASK", 2)
+    assert sorted(graph.recommended_products(reviews, products).collect()) == want
